@@ -144,3 +144,48 @@ def equal_width_histogram(
         "hi",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    k: int,
+    order: Sequence[Column],
+    tie_key: str,
+    pos_name: str = "pos",
+    buckets: int = 64,
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered 1..k.
+
+    A group may hold most of the rows, so ranking it in one window partition
+    would put it all in one task. Instead each group is first cut into
+    ``buckets`` slices by a hash of ``tie_key`` and ranked per slice (any
+    row of the group's top k is in its slice's top k), then only the
+    ``buckets * k`` survivors per group are ranked together.
+    """
+    slice_col = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(buckets))
+    local = Window.partitionBy(*group_cols, slice_col).orderBy(*order)
+    survivors = df.withColumn("_rn", F.row_number().over(local)).where(F.col("_rn") <= k).drop("_rn")
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    ranked = survivors.withColumn(pos_name, F.row_number().over(final).cast("int"))
+    return ranked.where(F.col(pos_name) <= k)
+
+
+def bottom_k_per_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    k: int,
+    order: Sequence[Column],
+    reverse: Sequence[Column],
+    tie_key: str,
+    pos_name: str = "pos",
+    buckets: int = 64,
+) -> DataFrame:
+    """The last ``k`` rows of each group's list in ``order``, numbered in list order.
+
+    ``reverse`` is the exact reverse of ``order``; the tail is the top k of
+    the reversed list, renumbered so position 1 comes first in ``order``.
+    """
+    tail = top_k_per_group(df, group_cols, k, reverse, tie_key, "_rev", buckets)
+    size = F.count(F.lit(1)).over(Window.partitionBy(*group_cols))
+    return tail.withColumn(pos_name, (size - F.col("_rev") + 1).cast("int")).drop("_rev")
