@@ -42,19 +42,25 @@ def _athlete_counts(combined: DataFrame) -> DataFrame:
     return combined.groupBy("competition", "athlete").agg(F.count(F.lit(1)).alias("medals"))
 
 
-_MOST_FIRST = [F.desc("medals"), F.asc("athlete")]
-_MOST_LAST = [F.asc("medals"), F.desc("athlete")]
+def _most_first() -> list:
+    return [F.desc("medals"), F.asc("athlete")]
+
+
+def _most_last() -> list:
+    return [F.asc("medals"), F.desc("athlete")]
 
 
 def top_medalists(combined: DataFrame, k: int = 10) -> DataFrame:
     """The k athletes with most medalist rows per competition (ties by name)."""
-    top = top_k_per_group(_athlete_counts(combined), ["competition"], k, _MOST_FIRST, "athlete")
+    top = top_k_per_group(_athlete_counts(combined), ["competition"], k, _most_first(), "athlete")
     return top.select("competition", "pos", "athlete", "medals")
 
 
 def bottom_medalists(combined: DataFrame, k: int = 10) -> DataFrame:
     """The last k entries of each competition's most-medals list."""
-    tail = bottom_k_per_group(_athlete_counts(combined), ["competition"], k, _MOST_FIRST, _MOST_LAST, "athlete")
+    tail = bottom_k_per_group(
+        _athlete_counts(combined), ["competition"], k, _most_first(), _most_last(), "athlete"
+    )
     return tail.select("competition", "pos", "athlete", "medals")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from podium.functions.parsing import is_blank, medal_class
 from podium.operators.quality import check_rules, write_quarantine
-from podium.plans.olympic import build_olympic_medalists
+from podium.plans.olympic import MEDALIST_COLUMNS, build_olympic_medalists
 from podium.plans.paralympic import build_paralympic_medalists
 from podium.plans.reports import medal_report, medal_report_sql
 from podium.sources.collections import DocumentStore
@@ -171,12 +171,21 @@ def validate_medalist_docs(docs: DataFrame) -> DataFrame:
     return checked.select("doc_id", "failed", "valid")
 
 
+def load_medalists_collection(store: DocumentStore, medalists: DataFrame, collection: str, run_id: str) -> None:
+    """Append one medalist table to ``collection``, one document per row.
+
+    Restartable: a rerun with the same ``run_id`` replaces that run's
+    documents, a new ``run_id`` appends another copy.
+    """
+    store.append(medalists.select(*MEDALIST_COLUMNS), collection, run_id)
+
+
 def load_medalists(
     store: DocumentStore, olympic: DataFrame, paralympic: DataFrame, run_id: str
 ) -> DataFrame:
     """Append both medalist tables to their collections and read this run back."""
-    store.append(olympic, OLYMPIC_COLLECTION, run_id)
-    store.append(paralympic, PARALYMPIC_COLLECTION, run_id)
+    load_medalists_collection(store, olympic, OLYMPIC_COLLECTION, run_id)
+    load_medalists_collection(store, paralympic, PARALYMPIC_COLLECTION, run_id)
     return read_loaded(store, run_id)
 
 
