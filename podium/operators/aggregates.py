@@ -119,7 +119,8 @@ def equal_width_histogram(
     guess = F.least(F.greatest(guess, F.lit(1)), F.lit(bins)).cast("int")
     # Correct a floating-point off-by-one against the reported bounds.
     adjusted = (
-        F.when((guess > 1) & (F.col("_v") < lower(guess)), guess - 1)
+        F.when(F.col("_w") <= 0, F.lit(1))
+        .when((guess > 1) & (F.col("_v") < lower(guess)), guess - 1)
         .when((guess < bins) & (F.col("_v") >= lower(guess + 1)), guess + 1)
         .otherwise(guess)
     )
