@@ -24,16 +24,20 @@ T0 = dt.datetime(2021, 8, 1, 12, 0, 0)
 
 
 def athlete(i: int, name: str, country: str, gender: str = "Female", birth: str | None = "2000-01-01", **kw) -> dict:
-    return dict(athlete_id=i, name=name, short_name=name, gender=gender, birth_date=birth, country=country,
-                country_code=(country or "?")[:3].upper(), discipline="Rowing", discipline_code="ROW",
-                url=f"https://example.invalid/{i}", **kw)
+    row = dict(athlete_id=i, name=name, short_name=name, gender=gender, birth_date=birth, country=country,
+               country_code=(country or "?")[:3].upper(), discipline="Rowing", discipline_code="ROW",
+               url=f"https://example.invalid/{i}")
+    row.update(kw)
+    return row
 
 
 def medal(i: int, name: str, country: str, medal_type: str = "Gold Medal", discipline: str = "Rowing",
           event: str = "Single", **kw) -> dict:
-    return dict(award_id=i, medal_type=medal_type, medal_code=1, medal_date="2021-08-01 00:00:00.0",
-                athlete_short_name=name, athlete_name=name, athlete_sex="W", country_code=(country or "?")[:3].upper(),
-                discipline_code="ROW", event=event, country=country, discipline=discipline, published_at=T0, **kw)
+    row = dict(award_id=i, medal_type=medal_type, medal_code=1, medal_date="2021-08-01 00:00:00.0",
+               athlete_short_name=name, athlete_name=name, athlete_sex="W", country_code=(country or "?")[:3].upper(),
+               discipline_code="ROW", event=event, country=country, discipline=discipline, published_at=T0)
+    row.update(kw)
+    return row
 
 
 def pop(name: str, value: int, year: int = 2018, code: str = "XXX") -> dict:
