@@ -45,8 +45,16 @@ MEDALIST_DOCUMENT_SCHEMA = T.StructType(
 )
 
 
+PARSED = "_parsed_body"
+
+
 def _body() -> Column:
-    return F.try_parse_json("body")
+    return F.col(PARSED)
+
+
+def with_parsed_body(docs: DataFrame) -> DataFrame:
+    """Parse each body once into a VARIANT column that the field expressions read."""
+    return docs.withColumn(PARSED, F.try_parse_json("body"))
 
 
 def _value(key: str) -> Column:
@@ -91,7 +99,7 @@ def document_fields(docs: DataFrame) -> DataFrame:
     A body that is not a JSON object gives nulls; missing keys give null and
     extra keys are ignored. Key names match after JSON unescaping.
     """
-    return docs.select(
+    return with_parsed_body(docs).select(
         "doc_id",
         "collection",
         _string("Atleta").alias("athlete"),
@@ -140,7 +148,10 @@ def _non_blank_string(key: str) -> Column:
 
 
 def document_rules() -> list[tuple[str, Column]]:
-    """Failure conditions per key, in report order; all false when the body fails."""
+    """Failure conditions per key, in report order; all false when the body fails.
+
+    The conditions read the parsed body added by ``with_parsed_body``.
+    """
     obj = _is_object()
 
     def fails(ok: Column) -> Column:
@@ -167,7 +178,7 @@ def document_rules() -> list[tuple[str, Column]]:
 
 def validate_medalist_docs(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, the failing checks in key order, and ``valid``."""
-    checked = check_rules(docs, document_rules())
+    checked = check_rules(with_parsed_body(docs), document_rules())
     return checked.select("doc_id", "failed", "valid")
 
 
@@ -239,7 +250,7 @@ def run_collection_duplicate_docs(spark: SparkSession, folder: str) -> DataFrame
 def run_validate_medalist_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every document, quarantine the failing ones, return the verdicts."""
     docs = GamesTables(spark, folder).medalist_docs
-    checked = check_rules(docs, document_rules())
+    checked = check_rules(with_parsed_body(docs), document_rules()).drop(PARSED)
     write_quarantine(checked, fresh_folder(spark, "quarantine-medalist-docs"))
     return checked.select("doc_id", "failed", "valid")
 

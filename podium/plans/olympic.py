@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.parsing import age_in_year, medal_class
 from podium.operators.aggregates import numbered
+from podium.operators.joins import fan_out_left_join
 from podium.plans.population import (
     POPULATION_DIMENSION_SQL,
     POPULATION_YEAR,
@@ -129,12 +130,12 @@ def athlete_country_medals(athletes: DataFrame, medals: DataFrame, age_year: int
     A left join on country: nothing is filtered or deduplicated, so the
     output has one row per (athlete row, medal row of the same country), or
     one row with null medal fields. The output is quadratic per country by
-    definition; adaptive execution splits a hot country's partition of the
-    athlete side across tasks (skew join), so no single task carries it.
+    definition, and one country may hold a large share of both sides, so the
+    join fans each country out over as many tasks as its pair count needs.
     """
     people = athletes.select("country", "gender", age_in_year("birth_date", age_year).alias("age"))
     won = medals.select("country", "medal_type", "athlete_name", "event", "discipline")
-    return people.join(won, "country", "left").select(
+    return fan_out_left_join(people, won, "country").select(
         "country", "gender", "medal_type", "athlete_name", "event", "discipline", "age"
     )
 
