@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.streaming.upsert import read_table, upsert
+from podium.streaming.upsert import read_table, upsert_batch
 
 DOCUMENT_FEED_SCHEMA = T.StructType(
     [
@@ -59,7 +59,7 @@ def start_docs_dedup_merge(
     feed = spark.readStream.schema(DOCUMENT_FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, MERGE_KEYS, buckets)
+        upsert_batch(batch, table_path, MERGE_KEYS, buckets)
 
     writer = (
         deduplicated_documents(feed)

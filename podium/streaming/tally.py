@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.streaming.upsert import read_table, upsert
+from podium.streaming.upsert import read_table, upsert_batch
 
 # Columns of the award feed the tally needs.
 AWARD_FEED_SCHEMA = T.StructType(
@@ -68,7 +68,7 @@ def start_live_medal_tally(
     feed = spark.readStream.schema(AWARD_FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, TALLY_KEYS, buckets)
+        upsert_batch(batch, table_path, TALLY_KEYS, buckets)
 
     writer = (
         medal_tally(feed)

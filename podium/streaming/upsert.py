@@ -4,8 +4,9 @@ The table is partitioned by a hash bucket of its key. An upsert touches only
 the buckets its rows fall in: the current rows of those buckets are read,
 rows whose key is being replaced are dropped, the new rows are added, and the
 buckets are rewritten with dynamic partition overwrite. The merged rows are
-checkpointed (to the shared checkpoint folder) before the write, so the job
-never reads files it is overwriting.
+shuffled by bucket, so each bucket folder is written by one task as one
+file, and checkpointed (to the shared checkpoint folder) before the write,
+so the job never reads files it is overwriting.
 
 Replacing rows by key is idempotent: when a micro-batch is replayed after a
 failure, the same rows replace themselves and the table ends the same.
@@ -47,10 +48,23 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         cond = [current[k].eqNullSafe(replaced[k]) for k in keys] + [current[BUCKET] == replaced[BUCKET]]
         kept = current.join(replaced, cond, "left_anti")
         merged = kept.unionByName(new)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartition(BUCKET).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
+
+
+def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """``upsert`` for a ``foreachBatch`` micro-batch.
+
+    The upsert reads its input three times (touched buckets, replaced keys,
+    new rows). The micro-batch is checkpointed first, so the streaming plan
+    above it, stateful operators included, runs once per trigger instead of
+    once per read, and a lost executor is recovered from the checkpoint
+    rather than by re-running the stateful plan.
+    """
+    staged = batch.checkpoint(eager=True)
+    upsert(batch.sparkSession, staged, path, keys, buckets)
