@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.parsing import age_in_year, medal_class
 from podium.operators.aggregates import numbered
-from podium.operators.joins import fan_out_left_join
+from podium.operators.joins import collapsed_left_join
 from podium.plans.population import (
     POPULATION_DIMENSION_SQL,
     POPULATION_YEAR,
@@ -130,12 +130,16 @@ def athlete_country_medals(athletes: DataFrame, medals: DataFrame, age_year: int
     A left join on country: nothing is filtered or deduplicated, so the
     output has one row per (athlete row, medal row of the same country), or
     one row with null medal fields. The output is quadratic per country by
-    definition, and one country may hold a large share of both sides, so the
-    join fans each country out over as many tasks as its pair count needs.
+    definition, and one country may hold a large share of both sides. Only
+    country, gender and age of an athlete reach the output, so the roster
+    collapses to those distinct triples with a count (bounded by countries x
+    genders x ages, whatever the roster size), each medal row is paired with
+    its country's triples where it was scanned, and the copies are generated
+    in place.
     """
     people = athletes.select("country", "gender", age_in_year("birth_date", age_year).alias("age"))
     won = medals.select("country", "medal_type", "athlete_name", "event", "discipline")
-    return fan_out_left_join(people, won, "country").select(
+    return collapsed_left_join(people, won, "country").select(
         "country", "gender", "medal_type", "athlete_name", "event", "discipline", "age"
     )
 
