@@ -106,11 +106,30 @@ def equal_width_histogram(
     bin also holds the maximum, and every value falls in bin 1 when min equals
     max. Empty bins appear with count 0. The bin of a value is computed from
     the same bounds that are reported, so counts and bounds always agree.
-    Only the per-group bounds are joined back, one small row per group.
+
+    The data is read once, into a count per (group, value) combined on the
+    map side; bounds, bins and the empty-bin grid are computed from that
+    table, which for ages or other bounded domains is a few hundred rows
+    whatever the input size.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    bounds = vals.groupBy(*group_cols).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
-    bounds = bounds.withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(bins))
+    vals = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group_cols, F.col(value).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    # The total is not reported; reading every column of ``vals`` here, and
+    # joining on null-safe keys below, keeps the two reads of ``vals``
+    # identical after optimization, so Spark computes it once and reuses it.
+    bounds = vals.groupBy(*group_cols).agg(
+        F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"), F.sum("_c").alias("_n")
+    )
+    bounds = bounds.where(F.col("_n") > 0).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
+        "_lo0",
+        ((F.col("_hi0") - F.col("_lo0")) / F.lit(bins)).alias("_w"),
+    )
+    cond = [vals[g].eqNullSafe(bounds[f"_g{i}"]) for i, g in enumerate(group_cols)]
+    joined = vals.join(bounds, cond).select(*group_cols, "_v", "_c", "_lo0", "_w")
 
     def lower(b: Column) -> Column:
         return F.col("_lo0") + (b - 1) * F.col("_w")
@@ -124,26 +143,24 @@ def equal_width_histogram(
         .when((guess < bins) & (F.col("_v") >= lower(guess + 1)), guess + 1)
         .otherwise(guess)
     )
-    counted = (
-        vals.join(bounds, list(group_cols))
-        .withColumn("bin", adjusted.cast("int"))
+    per_bin = (
+        joined.withColumn("bin", adjusted.cast("int"))
         .groupBy(*group_cols, "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_c").alias("count"), F.min("_lo0").alias("_lo0"), F.min("_w").alias("_w"))
     )
-    grid = bounds.select(
-        *group_cols, "_lo0", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
-    ).select(
-        *group_cols,
-        "bin",
-        lower(F.col("bin")).alias("lo"),
-        (F.col("_lo0") + F.col("bin") * F.col("_w")).alias("hi"),
+    # At most ``bins`` entries per group.
+    per_group = per_bin.groupBy(*group_cols).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_m"),
+        F.min("_lo0").alias("_lo0"),
+        F.min("_w").alias("_w"),
     )
-    return grid.join(counted, [*group_cols, "bin"], "left").select(
+    grid = per_group.select(*group_cols, "_m", "_lo0", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.select(
         *group_cols,
         F.col("bin").cast("int").alias("bin"),
-        "lo",
-        "hi",
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        lower(F.col("bin")).alias("lo"),
+        (F.col("_lo0") + F.col("bin") * F.col("_w")).alias("hi"),
+        F.coalesce(F.element_at("_m", F.col("bin")), F.lit(0)).cast("bigint").alias("count"),
     )
 
 

@@ -38,7 +38,7 @@ def test_age_quartiles_within_rank_tolerance(spark, season):
         for p, q in ((0.25, got[sport].q25), (0.5, got[sport].q50), (0.75, got[sport].q75)):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks, (sport, p, q)
-            assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1, (sport, p, q)
+            assert min(abs(r - p * n) for r in ranks) <= 0.01 * n, (sport, p, q)
 
 
 def test_seasons_folder_is_configured():
