@@ -56,12 +56,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows with exact repeats removed (all columns equal, nulls equal)."""
     return df.dropDuplicates()
 
-
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Remove repeated copies of rows that share a key.
-
-    For tables whose rows with an equal key are exact copies, deduplicating
-    on the key alone gives the same rows as a whole-row distinct while
-    shuffling only after the projection the caller chose.
-    """
-    return df.dropDuplicates([key])

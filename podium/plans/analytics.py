@@ -21,8 +21,13 @@ from podium.operators.aggregates import (
     summary_statistics,
     top_k_per_group,
 )
-from podium.plans.olympic import MEDALIST_COLUMNS, OLYMPIC_MEDALISTS_SQL, build_olympic_medalists
-from podium.plans.paralympic import MEDAL_CLASSES, PARALYMPIC_MEDALISTS_SQL, build_paralympic_medalists
+from podium.plans.olympic import MEDALIST_COLUMNS, OLYMPIC_MEDALISTS_SQL, build_olympic_medalists, run_olympic_medalists
+from podium.plans.paralympic import (
+    MEDAL_CLASSES,
+    PARALYMPIC_MEDALISTS_SQL,
+    build_paralympic_medalists,
+    run_paralympic_medalists,
+)
 from podium.tables import GamesTables
 
 COMPETITIONS = ("olympic", "paralympic")
@@ -201,6 +206,15 @@ def build_combined_medalists(spark: SparkSession, folder: str) -> DataFrame:
     return combined_medalists(build_olympic_medalists(spark, folder), build_paralympic_medalists(spark, folder))
 
 
+def written_combined_medalists(spark: SparkSession, folder: str) -> DataFrame:
+    """Both medalist tables written once to the shared folder, read back and stacked.
+
+    For analyses that read their input more than once, so the roster,
+    result-sheet and population joins run once.
+    """
+    return combined_medalists(run_olympic_medalists(spark, folder), run_paralympic_medalists(spark, folder))
+
+
 def run_combined_medalists(spark: SparkSession, folder: str) -> DataFrame:
     return build_combined_medalists(spark, folder)
 
@@ -254,7 +268,7 @@ def run_formatted_medal_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return age_histogram(build_combined_medalists(spark, folder))
+    return age_histogram(written_combined_medalists(spark, folder))
 
 
 def run_multi_medalists(spark: SparkSession, folder: str) -> DataFrame:

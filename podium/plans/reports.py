@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.aggregates import bottom_k_per_group, top_k_per_group
-from podium.plans.olympic import OLYMPIC_MEDALISTS_SQL, build_olympic_medalists
-from podium.plans.paralympic import PARALYMPIC_MEDALISTS_SQL, build_paralympic_medalists
+from podium.plans.olympic import OLYMPIC_MEDALISTS_SQL, run_olympic_medalists
+from podium.plans.paralympic import PARALYMPIC_MEDALISTS_SQL, run_paralympic_medalists
 
 GENDERS = ("Female", "Male")
 MEDAL_CLASSES = ("Gold", "Silver", "Bronze")
@@ -131,11 +131,17 @@ def paralympic_medal_report(medalists: DataFrame, k: int = 10) -> DataFrame:
 
 
 def run_olympic_medal_report(spark: SparkSession, folder: str) -> DataFrame:
-    return olympic_medal_report(build_olympic_medalists(spark, folder))
+    """Write the Olympic medalist table, then report from the written table.
+
+    The report reads its input once per section; reading a written table
+    keeps the roster and population joins to one run.
+    """
+    return olympic_medal_report(run_olympic_medalists(spark, folder))
 
 
 def run_paralympic_medal_report(spark: SparkSession, folder: str) -> DataFrame:
-    return paralympic_medal_report(build_paralympic_medalists(spark, folder))
+    """Write the Paralympic medalist table, then report from the written table."""
+    return paralympic_medal_report(run_paralympic_medalists(spark, folder))
 
 
 # ---------------------------------------------------------------------------
