@@ -55,7 +55,9 @@ def olympic_medalists(
 ) -> DataFrame:
     """One row per Olympic award with the winner's own age and gender.
 
-    Exact repeated awards count once (rows sharing an award_id are copies).
+    Exact repeated awards count once: rows sharing an award_id are copies,
+    so a distinct over the projected columns (award_id included) removes
+    them with a hash aggregation spread by every column, never a sort.
     The country's population comes first, through a join with the
     country-level dimension that Spark broadcasts, so awards without a
     population never reach the shuffle of the roster join. Awards without a
@@ -63,7 +65,7 @@ def olympic_medalists(
     """
     awards = (
         medals.select("award_id", "athlete_name", "country", "discipline", "medal_type")
-        .dropDuplicates(["award_id"])
+        .distinct()
     )
     with_pop = awards.join(dimension, "country")
     roster = roster_by_name(athletes)

@@ -95,7 +95,7 @@ def paralympic_medalists(records: DataFrame, results: DataFrame, dimension: Data
     """
     labels = rank_medal_resolved(results).select("place", F.col("label").alias("medal"))
     labels = labels.where(F.col("medal").isin(*MEDAL_CLASSES))
-    recs = records.select("entry_id", "age", "name", "sex", "sport", "team", "rank").dropDuplicates(["entry_id"])
+    recs = records.select("entry_id", "age", "name", "sex", "sport", "team", "rank").distinct()
     placings = (
         recs.select("age", "name", "sex", "sport", "team", F.explode("rank").alias("_elem"))
         .withColumn("place", whole_number("_elem"))

@@ -26,10 +26,8 @@ def _medal_day(medal_date: str = "medal_date") -> F.Column:
 
 
 def _awards(medals: DataFrame) -> DataFrame:
-    """One row per award id (rows sharing an award id are copies)."""
-    return medals.select("award_id", "country", "medal_type", "medal_date", "published_at").dropDuplicates(
-        ["award_id"]
-    )
+    """One row per award id: rows sharing an award id are copies, so a hash distinct removes them."""
+    return medals.select("award_id", "country", "medal_type", "medal_date", "published_at").distinct()
 
 
 def medals_by_day(medals: DataFrame) -> DataFrame:
