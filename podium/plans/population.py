@@ -56,20 +56,27 @@ def population_dimension(
     """One (country, population) row per country for ``year``, games spelling.
 
     Names are respelled once through the cleaned alias pairs. Rows from
-    ``extra`` are respelled the same way and added only for countries the
+    ``extra`` are respelled the same way and count only for countries the
     base rows lack. When two rows end on the same country the larger value is
     kept; aggregates stay and null values are dropped.
+
+    Base and extra rows are tagged and resolved in one aggregation per
+    country: the largest base value when the country has one, else the
+    largest extra value. One shuffle, and the base rows are read once.
     """
     pairs = clean_alias_pairs(aliases)
     base = population_in_year(population, year).where(F.col("value").isNotNull())
     base = respell(base.select("country_name", "value"), "country_name", pairs)
     added = population_in_year(extra, year).where(F.col("value").isNotNull())
     added = respell(added.select("country_name", "value"), "country_name", pairs)
-    added = added.join(base.select("country_name").distinct(), "country_name", "left_anti")
-    return (
-        base.unionByName(added)
-        .groupBy(F.col("country_name").alias("country"))
-        .agg(F.max("value").cast("bigint").alias("population"))
+    tagged = base.withColumn("_extra", F.lit(False)).unionByName(added.withColumn("_extra", F.lit(True)))
+    return tagged.groupBy(F.col("country_name").alias("country")).agg(
+        F.coalesce(
+            F.max(F.when(~F.col("_extra"), F.col("value"))),
+            F.max(F.when(F.col("_extra"), F.col("value"))),
+        )
+        .cast("bigint")
+        .alias("population")
     )
 
 
