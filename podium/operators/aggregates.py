@@ -65,17 +65,27 @@ def label_counts(
     return df.groupBy(*group_cols).agg(*aggs)
 
 
-def summary_statistics(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+def summary_statistics(
+    df: DataFrame, group_cols: Sequence[str], value: str, accuracy: int | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum.
 
     Quartiles interpolate linearly between closest ranks (values 1, 2, 3, 10
     give 1.75, 2.5, 4.75). Spark's exact ``percentile`` keeps one counter per
     distinct value, so its memory follows the number of distinct values
-    (ages, yearly country populations), not the number of rows. Nulls are
-    ignored and the deviation is null below two values.
+    (ages, yearly country populations), not the number of rows. For a
+    column with an unbounded number of distinct values pass ``accuracy``:
+    the quartiles then come from a mergeable quantile sketch of that
+    accuracy (rank error about n / accuracy) and are values of the column,
+    not interpolations. Nulls are ignored and the deviation is null below
+    two values.
     """
     v = F.col(value).cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    probs = [0.25, 0.5, 0.75]
+    if accuracy is None:
+        q = F.percentile(v, F.array(*[F.lit(p) for p in probs]))
+    else:
+        q = F.percentile_approx(v, probs, accuracy)
     agg = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(v).alias("mean"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+from podium.operators.aggregates import summary_statistics
 from podium.plans.olympic import run_distinct_winners_approx
 from podium.plans.paralympic import run_age_quartiles_approx
 from tests.compare import duck_for
@@ -43,3 +44,17 @@ def test_age_quartiles_within_rank_tolerance(spark, season):
 
 def test_seasons_folder_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_sketched_summary_quartiles_are_values_near_their_exact_rank(spark):
+    # Made-up values with repeats and a long tail.
+    values = [i % 97 for i in range(5000)] + [10_000 + i for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    row = summary_statistics(df, [], "v", accuracy=1000).collect()[0]
+    ordered = sorted(values)
+    n = len(ordered)
+    assert row.n == n and row.min == ordered[0] and row.max == ordered[-1]
+    for p, q in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == q]
+        assert ranks, (p, q)
+        assert min(abs(r - p * n) for r in ranks) <= n / 1000 + 1, (p, q)
