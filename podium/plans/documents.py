@@ -52,31 +52,61 @@ def _body() -> Column:
     return F.col(PARSED)
 
 
+# Per-document facts computed once, in their own projection: whether the
+# body is a JSON object, and each key's JSON type and text. Spark does not
+# inline an expensive expression into a projection that reads it several
+# times, so every rule and field below reads these columns instead of
+# re-walking the body.
+OBJECT_FACT = "_is_obj"
+
+
+def _type_fact(key: str) -> str:
+    return f"_type{DOCUMENT_KEYS.index(key)}"
+
+
+def _text_fact(key: str) -> str:
+    return f"_text{DOCUMENT_KEYS.index(key)}"
+
+
+FACT_COLUMNS = (OBJECT_FACT, *[_type_fact(k) for k in DOCUMENT_KEYS], *[_text_fact(k) for k in DOCUMENT_KEYS])
+
+
 def with_parsed_body(docs: DataFrame) -> DataFrame:
-    """Parse each body once into a VARIANT column that the field expressions read."""
-    return docs.withColumn(PARSED, F.try_parse_json("body"))
+    """Parse each body once into a VARIANT column, and add the per-key facts the field expressions read."""
+    parsed = docs.withColumn(PARSED, F.try_parse_json("body"))
+    facts = {OBJECT_FACT: F.coalesce(F.schema_of_variant(_body()).startswith("OBJECT"), F.lit(False))}
+    for key in DOCUMENT_KEYS:
+        facts[_type_fact(key)] = F.schema_of_variant(F.try_variant_get(_body(), f"$['{key}']", "variant"))
+        facts[_text_fact(key)] = F.try_variant_get(_body(), f"$['{key}']", "string")
+    return parsed.withColumns(facts)
 
 
-def _value(key: str) -> Column:
-    return F.try_variant_get(_body(), f"$['{key}']", "variant")
+def without_parsed_body(df: DataFrame) -> DataFrame:
+    """Drop the parsed body and the facts added by ``with_parsed_body``."""
+    return df.drop(PARSED, *FACT_COLUMNS)
 
 
 def _type(key: str) -> Column:
     """JSON type of a key's value: 'BIGINT', 'STRING', 'DECIMAL(p,s)', 'VOID' for null; null when absent."""
-    return F.schema_of_variant(_value(key))
+    return F.col(_type_fact(key))
+
+
+def _text(key: str) -> Column:
+    """A key's value as text (numbers rendered), null when absent or JSON null."""
+    return F.col(_text_fact(key))
 
 
 def _is_object() -> Column:
-    return F.coalesce(F.schema_of_variant(_body()).startswith("OBJECT"), F.lit(False))
+    return F.col(OBJECT_FACT)
 
 
 def _string(key: str) -> Column:
-    return F.when(_is_object(), F.try_variant_get(_body(), f"$['{key}']", "string"))
+    return F.when(_is_object(), _text(key))
 
 
 def _integer_or_integer_text(key: str) -> Column:
     """An integer number, or text of one; else null."""
-    text = F.try_variant_get(_body(), f"$['{key}']", "string")
+    text = _text(key)
     return (
         F.when(_type(key) == "BIGINT", F.try_variant_get(_body(), f"$['{key}']", "int"))
         .when((_type(key) == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
@@ -144,7 +174,7 @@ def collection_duplicate_docs(docs: DataFrame) -> DataFrame:
 
 
 def _non_blank_string(key: str) -> Column:
-    return (_type(key) == "STRING") & ~is_blank(F.try_variant_get(_body(), f"$['{key}']", "string"))
+    return (_type(key) == "STRING") & ~is_blank(_text(key))
 
 
 def document_rules() -> list[tuple[str, Column]]:
@@ -159,8 +189,8 @@ def document_rules() -> list[tuple[str, Column]]:
 
     age = F.try_variant_get(_body(), "$['Idade']", "bigint")
     pop = F.try_variant_get(_body(), "$['População_Total']", "bigint")
-    gender = F.try_variant_get(_body(), "$['Gênero']", "string")
-    medal = F.try_variant_get(_body(), "$['Medalha']", "string")
+    gender = _text("Gênero")
+    medal = _text("Medalha")
     keys = F.json_object_keys("body")
     extra = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in DOCUMENT_KEYS]))) > 0
     return [
@@ -250,7 +280,7 @@ def run_collection_duplicate_docs(spark: SparkSession, folder: str) -> DataFrame
 def run_validate_medalist_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every document, quarantine the failing ones, return the verdicts."""
     docs = GamesTables(spark, folder).medalist_docs
-    checked = check_rules(with_parsed_body(docs), document_rules()).drop(PARSED)
+    checked = without_parsed_body(check_rules(with_parsed_body(docs), document_rules()))
     write_quarantine(checked, fresh_folder(spark, "quarantine-medalist-docs"))
     return checked.select("doc_id", "failed", "valid")
 
