@@ -21,9 +21,28 @@ def check_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame
     return df.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)
 
 
-def write_quarantine(checked: DataFrame, path: str) -> None:
-    """Write the rows that failed a check, with their ``failed`` list, as Parquet."""
-    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(path)
+def write_verdicts(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:
+    """Write checked rows once, split by verdict, and return the written table.
+
+    The rows go to Parquet under ``path`` partitioned by ``valid``: the
+    ``valid=false`` folder is the quarantine (each failing row with its
+    ``failed`` list) and the ``valid=true`` folder holds the rows passed on
+    to later jobs. The checks run once; the returned DataFrame reads the
+    written files, so the verdicts never recompute them.
+    """
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    written = spark.read.parquet(path)
+    return written.withColumn("valid", F.col("valid").cast("boolean"))
+
+
+def quarantine_path(path: str) -> str:
+    """The quarantine folder of a table written by ``write_verdicts``."""
+    return f"{path}/valid=false"
+
+
+def passed_path(path: str) -> str:
+    """The folder of rows that passed, in a table written by ``write_verdicts``."""
+    return f"{path}/valid=true"
 
 
 def simple_type_name(dtype: T.DataType) -> str:

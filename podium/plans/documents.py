@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.functions.parsing import is_blank, medal_class
-from podium.operators.quality import check_rules, write_quarantine
+from podium.operators.quality import check_rules, write_verdicts
 from podium.plans.olympic import MEDALIST_COLUMNS, build_olympic_medalists
 from podium.plans.paralympic import build_paralympic_medalists
 from podium.plans.reports import medal_report, medal_report_sql
@@ -278,11 +278,11 @@ def run_collection_duplicate_docs(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_validate_medalist_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every document, quarantine the failing ones, return the verdicts."""
+    """Validate every document, quarantine the failing ones, pass valid ones on, return the verdicts."""
     docs = GamesTables(spark, folder).medalist_docs
     checked = without_parsed_body(check_rules(with_parsed_body(docs), document_rules()))
-    write_quarantine(checked, fresh_folder(spark, "quarantine-medalist-docs"))
-    return checked.select("doc_id", "failed", "valid")
+    written = write_verdicts(spark, checked, fresh_folder(spark, "validated-medalist-docs"))
+    return written.select("doc_id", "failed", "valid")
 
 
 # ---------------------------------------------------------------------------

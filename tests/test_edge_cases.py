@@ -299,3 +299,18 @@ def test_attach_list_by_order(spark):
                                          athlete(9, "I", "L")])
     out = rows(olympic.attach_list_by_order(athletes, ["gold", "silver"]))
     assert out == Counter({(2, "B", "gold"): 1, (5, "E", "silver"): 1, (9, "I", None): 1})
+
+
+def test_verdicts_split_into_quarantine_and_passed_rows(spark, scratch):
+    from podium.operators.quality import check_rules, passed_path, quarantine_path, write_verdicts
+
+    # Made-up rows: one passes, one fails twice, one is a repeat of the failing row.
+    df = spark.createDataFrame([(1, "a", 5), (2, None, -1), (2, None, -1)], "id bigint, name string, n int")
+    checked = check_rules(df, [("name", F.col("name").isNull()), ("n", F.col("n") < 0)])
+    path = f"{scratch}/checked"
+    written = write_verdicts(spark, checked, path)
+    verdicts = sorted((r.id, tuple(r.failed), r.valid) for r in written.collect())
+    assert verdicts == [(1, (), True), (2, ("name", "n"), False), (2, ("name", "n"), False)]
+    quarantined = spark.read.parquet(quarantine_path(path))
+    assert sorted((r.id, tuple(r.failed)) for r in quarantined.collect()) == [(2, ("name", "n")), (2, ("name", "n"))]
+    assert [r.id for r in spark.read.parquet(passed_path(path)).collect()] == [1]
