@@ -129,6 +129,14 @@ def test_document_load_is_restartable_and_appends_per_run(spark, scratch):
     # A restart of the same run leaves one copy of each document.
     again = load_medalists(store, oly, para, "run-a")
     assert again.count() == 5
+    # Output left in the run's folder by a stopped attempt (a made-up stray
+    # document) is replaced when the run is restarted.
+    stray = os.path.join(store.path(OLYMPIC_COLLECTION), "load_run=run-a", "part-stray.json")
+    with open(stray, "w", encoding="utf-8") as f:
+        f.write(json.dumps({"athlete": "Stray", "run_id": "run-a"}) + "\n")
+    assert read_loaded(store, "run-a").count() == 6
+    restarted = load_medalists(store, oly, para, "run-a")
+    assert restarted.count() == 5 and restarted.where(F.col("athlete") == "Stray").count() == 0
     # A new run appends another copy.
     load_medalists(store, oly, para, "run-b")
     assert read_loaded(store, "run-a").count() == 5
