@@ -4,8 +4,9 @@ Every analysis takes the combined medalist table (the Olympic and Paralympic
 tables stacked with a ``competition`` tag) and is one aggregation, plus at
 most one window over an already aggregated, bounded table (countries of a
 competition, countries of a discipline). Leaderboards over athletes, whose
-number grows with the data, use the two-phase top-k of
-``podium.operators.aggregates`` so no task ever holds a whole competition.
+number grows with the data, use the per-group top-k of
+``podium.operators.aggregates``, which keeps at most k rows per group in each
+task before the shuffle, so no task ever holds a whole competition.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ sections travel together and render in any tool:
 * ``disciplines``: rows per distinct discipline.
 
 Every section is an aggregation over the medalist rows; the leaderboards
-use the two-phase top-k, so the report never sorts all athletes in one task.
+use the per-group top-k, so the report never sorts all athletes in one task.
 """
 
 from __future__ import annotations
