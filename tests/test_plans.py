@@ -10,7 +10,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from podium.operators.aggregates import top_k
+from podium.operators.aggregates import top_k, top_k_per_group
 from podium.plans import analytics, documents, olympic, paralympic, population, quality, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -70,3 +70,56 @@ def test_top_k_has_no_global_sort(spark):
     df = spark.range(1000).select(F.col("id").alias("v"))
     text = plan_text(top_k(df, 10, [F.desc("v")]))
     assert "TakeOrderedAndProject" in text
+
+
+def executed_plan(df) -> str:
+    """The final physical plan after running ``df`` (adaptive decisions included)."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_per_group_top_k_limits_each_task_before_the_shuffle(spark):
+    # Made-up rows: one group holds nine tenths of them.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 == 0, F.lit("small")).otherwise(F.lit("hot")).alias("g"),
+        F.col("id").cast("string").alias("athlete"),
+        (F.col("id") % 97).alias("medals"),
+    )
+    lines = executed_plan(top_k_per_group(df, ["g"], 10, [F.desc("medals"), F.asc("athlete")], "athlete")).splitlines()
+    partial = next(n for n, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    # The partial limit sits below (runs before) the shuffle by group.
+    assert any("Exchange hashpartitioning" in line for line in lines[:partial])
+
+
+def test_wide_audit_pairs_medals_where_they_are_scanned(spark, scratch):
+    # Made-up tables shaped like the real ones: many medal rows, one country
+    # holding most of them, and a roster that collapses to a few rows.
+    medals_path, athletes_path = f"{scratch}/medals", f"{scratch}/athletes"
+    spark.range(200000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("Isle")).otherwise(F.lit("Land")).alias("country"),
+        F.lit("Gold Medal").alias("medal_type"),
+        F.concat(F.lit("W"), F.col("id").cast("string")).alias("athlete_name"),
+        F.lit("Single").alias("event"),
+        F.lit("Rowing").alias("discipline"),
+    ).write.parquet(medals_path)
+    spark.range(300).select(
+        F.when(F.col("id") % 2 == 0, F.lit("Isle")).otherwise(F.lit("Land")).alias("country"),
+        F.when(F.col("id") % 5 == 0, F.lit("Male")).otherwise(F.lit("Female")).alias("gender"),
+        F.concat((F.col("id") % 7 + 1990).cast("string"), F.lit("-01-01")).alias("birth_date"),
+    ).write.parquet(athletes_path)
+    out = olympic.athlete_country_medals(spark.read.parquet(athletes_path), spark.read.parquet(medals_path))
+    # The output is too large to run here; the plan chosen from the file sizes is inspected.
+    lines = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    i = next(n for n, line in enumerate(lines) if "FileScan" in line and "medal_type" in line)
+    depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+    for line in reversed(lines[:i]):
+        d = len(line) - len(line.lstrip(" :+-"))
+        if d < depth:
+            depth = d
+            if "Join" in line:
+                assert "BroadcastHashJoin" in line
+                break
+            # No shuffle of the medal rows between their scan and the join.
+            assert "Exchange" not in line
+    else:
+        raise AssertionError("no join above the medal scan")
