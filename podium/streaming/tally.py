@@ -3,17 +3,22 @@
 Awards arrive as Parquet files in a feed folder, in publication order, and
 may be re-delivered or published days after the medal date. The stream
 
-1. drops re-delivered awards by ``award_id`` (state keyed by award id, so
-   every copy after the first is ignored however late it comes);
+1. drops re-delivered awards by ``award_id``;
 2. keeps a running count and latest publication time per (country, medal
    type) in the state store;
 3. after each micro-batch upserts the changed tally rows into the tally
    table.
 
-No watermark is used: late awards must be counted, not dropped, so the
-deduplication state holds every award id seen (one small key per award,
-spread across executors by key). The final table does not depend on batch
-boundaries or on restarts: progress and state are checkpointed and a
+Awards published days after their medal date are counted like any other:
+the stream's clock is the publication time, not the medal date. The
+deduplication state is bounded by a watermark on ``published_at``
+(``redelivery_horizon``): an award id is remembered until the feed has
+moved that far past its publication. A re-delivered copy carries the
+original's publication time, so it is either still remembered or older than
+the watermark, and is dropped either way; without the bound the state would
+hold every award id ever published. The feed must deliver awards in
+publication order within the horizon. The final table does not depend on
+batch boundaries or on restarts: progress and state are checkpointed and a
 replayed batch rewrites the same rows.
 """
 
@@ -39,13 +44,23 @@ AWARD_FEED_SCHEMA = T.StructType(
 
 TALLY_KEYS = ("country", "medal_type")
 
+# How far the feed may move past an award's publication while a re-delivered
+# copy of it is still recognised by id.
+REDELIVERY_HORIZON = "30 days"
 
-def medal_tally(awards: DataFrame) -> DataFrame:
+
+def medal_tally(awards: DataFrame, redelivery_horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
     """Distinct awards and latest publication per (country, medal type).
 
-    Works on a batch DataFrame as well as on a stream.
+    Works on a batch DataFrame as well as on a stream; on a batch every
+    repeated award id counts once. With ``redelivery_horizon`` None a stream
+    remembers every award id without bound.
     """
-    unique = awards.select("award_id", *TALLY_KEYS, "published_at").dropDuplicates(["award_id"])
+    rows = awards.select("award_id", *TALLY_KEYS, "published_at")
+    if redelivery_horizon and awards.isStreaming:
+        unique = rows.withWatermark("published_at", redelivery_horizon).dropDuplicatesWithinWatermark(["award_id"])
+    else:
+        unique = rows.dropDuplicates(["award_id"])
     return unique.groupBy(*TALLY_KEYS).agg(
         F.count(F.lit(1)).alias("awards"), F.max("published_at").alias("last_published")
     )

@@ -80,3 +80,17 @@ def test_docs_merge_upserts_and_ignores_repeats(spark, scratch):
     rerun = run_docs_dedup_merge(spark, feed + "/*", table, os.path.join(scratch, "state2"))
     assert Counter(tuple(r) for r in rerun.collect()) == batch
     assert read_merged(spark, os.path.join(scratch, "missing")).count() == 0
+
+
+def test_copy_arriving_after_the_horizon_still_counts_once(spark, scratch):
+    feed, table, state = (os.path.join(scratch, x) for x in ("feed", "tally", "state"))
+    os.makedirs(feed)
+    _deliver(spark, feed, [award(1, "L", "Gold Medal", 0)], "d0")
+    run_live_medal_tally(spark, feed + "/*", table, state)
+    # The feed moves 40 days on, past the 30-day horizon; award 1 is no longer remembered by id.
+    _deliver(spark, feed, [award(8, "L", "Gold Medal", 40)], "d1")
+    run_live_medal_tally(spark, feed + "/*", table, state)
+    # A copy of award 1 arrives now: it is older than the watermark and is dropped.
+    _deliver(spark, feed, [award(1, "L", "Gold Medal", 0)], "d2")
+    got = {(r.country, r.medal_type): r.awards for r in run_live_medal_tally(spark, feed + "/*", table, state).collect()}
+    assert got == {("L", "Gold Medal"): 2}
