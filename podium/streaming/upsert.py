@@ -64,7 +64,11 @@ def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], buckets: int)
     new rows). The micro-batch is checkpointed first, so the streaming plan
     above it, stateful operators included, runs once per trigger instead of
     once per read, and a lost executor is recovered from the checkpoint
-    rather than by re-running the stateful plan.
+    rather than by re-running the stateful plan. Micro-batches without rows
+    (those Spark runs only to advance a watermark and evict state) leave the
+    table untouched.
     """
     staged = batch.checkpoint(eager=True)
+    if staged.isEmpty():
+        return
     upsert(batch.sparkSession, staged, path, keys, buckets)
