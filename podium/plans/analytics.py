@@ -186,6 +186,28 @@ def multi_medalists(combined: DataFrame, k: int = 2) -> DataFrame:
     return counts.where(F.col("medals") >= k)
 
 
+def discipline_gender_balance(combined: DataFrame) -> DataFrame:
+    """Medalist rows per competition, discipline and gender, with each gender's share of the discipline.
+
+    Rows with a null discipline are left out; a null gender is its own
+    group. The share's denominator is a window over the aggregated rows of
+    one discipline, a handful of genders.
+    """
+    counts = (
+        combined.where(F.col("discipline").isNotNull())
+        .groupBy("competition", "discipline", "gender")
+        .agg(F.count(F.lit(1)).alias("medals"))
+    )
+    total = F.sum("medals").over(Window.partitionBy("competition", "discipline"))
+    return counts.select(
+        "competition",
+        "discipline",
+        "gender",
+        F.col("medals").cast("bigint").alias("medals"),
+        (F.col("medals") / total).cast("double").alias("share"),
+    )
+
+
 def medalist_age_summary(combined: DataFrame) -> DataFrame:
     """Age statistics per competition and gender over non-null ages."""
     return summary_statistics(combined, ["competition", "gender"], "age")
@@ -276,6 +298,10 @@ def run_multi_medalists(spark: SparkSession, folder: str) -> DataFrame:
     return multi_medalists(build_combined_medalists(spark, folder))
 
 
+def run_discipline_gender_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return discipline_gender_balance(build_combined_medalists(spark, folder))
+
+
 def run_medalist_age_summary(spark: SparkSession, folder: str) -> DataFrame:
     return medalist_age_summary(build_combined_medalists(spark, folder))
 
@@ -340,6 +366,13 @@ SELECT competition, country, gold, silver, bronze, gold + silver + bronze AS tot
 FROM c
 """
 
+DISCIPLINE_GENDER_BALANCE_SQL = f"""{_WITH},
+c AS (SELECT competition, discipline, gender, count(*) AS medals FROM combined WHERE discipline IS NOT NULL GROUP BY ALL)
+SELECT competition, discipline, gender, medals::BIGINT AS medals,
+       medals / sum(medals) OVER (PARTITION BY competition, discipline) AS share
+FROM c
+"""
+
 MEDALS_PER_CAPITA_SQL = f"""{_WITH}
 SELECT competition, country, count(*) AS medals, max(population) AS population,
        count(*) * 1000000.0 / max(population) AS per_million

@@ -233,6 +233,36 @@ def medal_label_shares(results: DataFrame) -> DataFrame:
     return counts.select("medal", "count", (F.col("count") / total).alias("share"))
 
 
+def para_medal_table_by_code(results: DataFrame) -> DataFrame:
+    """Gold, silver, bronze and total per three-letter code, from the sheet's medal labels as written.
+
+    Repeated sheet rows count once (rows sharing a result_id are copies);
+    codes without any medal row are left out. ``place`` is 1 + the number
+    of codes with a better (gold, silver, bronze) triple; its window runs
+    over one row per code, a table bounded by the number of codes. Unlike
+    the medalist table, no rank is read and no team name or population is
+    needed, so comparing the two shows what the rank lookup and the name
+    match change.
+    """
+    rows = (
+        results.select("result_id", "noc", "medal")
+        .distinct()
+        .where(F.col("noc").isNotNull() & F.col("medal").isin(*MEDAL_CLASSES))
+    )
+    counts = rows.groupBy("noc").agg(
+        *[F.count_if(F.col("medal") == F.lit(m)).alias(m.lower()) for m in MEDAL_CLASSES]
+    )
+    w = Window.orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
+    return counts.select(
+        "noc",
+        F.col("gold").cast("bigint").alias("gold"),
+        F.col("silver").cast("bigint").alias("silver"),
+        F.col("bronze").cast("bigint").alias("bronze"),
+        (F.col("gold") + F.col("silver") + F.col("bronze")).cast("bigint").alias("total"),
+        F.rank().over(w).cast("int").alias("place"),
+    )
+
+
 def para_results_without_na(results: DataFrame) -> DataFrame:
     """Sheet rows with a real label: not null and not exactly 'NA'."""
     return results.where(F.col("medal").isNotNull() & (F.col("medal") != F.lit(NO_MEDAL)))
@@ -283,6 +313,10 @@ def run_paralympic_medalists_compat(spark: SparkSession, folder: str) -> DataFra
     return paralympic_medalists_compat(t.para_athletes, t.para_results, t.population)
 
 
+def run_para_medal_table_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    return para_medal_table_by_code(GamesTables(spark, folder).para_results)
+
+
 def run_rank_medal_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return rank_medal_lookup(GamesTables(spark, folder).para_results)
 
@@ -386,6 +420,17 @@ JOIN population p ON p.country_name = pl.team AND p.year = 2018
 WHERE lk.medal IS NOT NULL
 """
 
+PARA_MEDAL_TABLE_BY_CODE_SQL = """
+WITH r AS (SELECT DISTINCT result_id, noc, medal FROM para_results
+           WHERE noc IS NOT NULL AND medal IN ('Gold', 'Silver', 'Bronze')),
+c AS (SELECT noc, count(*) FILTER (WHERE medal = 'Gold') AS gold, count(*) FILTER (WHERE medal = 'Silver') AS silver,
+             count(*) FILTER (WHERE medal = 'Bronze') AS bronze FROM r GROUP BY noc)
+SELECT noc, gold::BIGINT AS gold, silver::BIGINT AS silver, bronze::BIGINT AS bronze,
+       (gold + silver + bronze)::BIGINT AS total,
+       rank() OVER (ORDER BY gold DESC, silver DESC, bronze DESC)::INTEGER AS place
+FROM c
+"""
+
 RANK_MEDAL_LOOKUP_SQL = "SELECT rank, medal, count(*) AS rows FROM para_results GROUP BY rank, medal"
 
 RANK_LABEL_CONFLICTS_SQL = f"""

@@ -317,3 +317,40 @@ def test_verdicts_split_into_quarantine_and_passed_rows(spark, scratch):
     quarantined = spark.read.parquet(quarantine_path(path))
     assert sorted((r.id, tuple(r.failed)) for r in quarantined.collect()) == [(2, ("name", "n")), (2, ("name", "n"))]
     assert [r.id for r in spark.read.parquet(passed_path(path)).collect()] == [1]
+
+
+def test_code_medal_table_counts_sheet_labels_once(spark):
+    from podium.plans.paralympic import para_medal_table_by_code
+
+    sheet = table(spark, "para_results", [
+        result(1, "1", "Gold", noc="AAA"),
+        result(1, "1", "Gold", noc="AAA"),  # repeated row
+        result(2, "4", "Bronze", noc="AAA"),
+        result(3, "2", "Silver", noc="BBB"),
+        result(4, "1", "Gold", noc="BBB"),
+        result(5, "5", "NA", noc="CCC"),
+        result(6, "6", None, noc="CCC"),
+    ])
+    got = {r.noc: (r.gold, r.silver, r.bronze, r.total, r.place) for r in para_medal_table_by_code(sheet).collect()}
+    assert got == {"BBB": (1, 1, 0, 2, 1), "AAA": (1, 0, 1, 2, 2)}
+
+
+def test_gender_shares_sum_to_one_per_discipline(spark):
+    from podium.plans.analytics import discipline_gender_balance
+
+    # Made-up medalist rows.
+    combined = spark.createDataFrame(
+        [("olympic", "A", 20, "Female", "Rowing", "Gold", "Land", 10),
+         ("olympic", "B", 21, "Male", "Rowing", "Gold", "Land", 10),
+         ("olympic", "C", 22, "Male", "Rowing", "Silver", "Land", 10),
+         ("olympic", "D", 23, None, "Judo", "Bronze", "Isle", 5),
+         ("paralympic", "E", 24, "Female", "Rowing", "Gold", "Isle", 5)],
+        "competition string, athlete string, age int, gender string, discipline string, medal string, country string, population bigint",
+    )
+    got = {(r.competition, r.discipline, r.gender): (r.medals, round(r.share, 6)) for r in discipline_gender_balance(combined).collect()}
+    assert got == {
+        ("olympic", "Rowing", "Female"): (1, round(1 / 3, 6)),
+        ("olympic", "Rowing", "Male"): (2, round(2 / 3, 6)),
+        ("olympic", "Judo", None): (1, 1.0),
+        ("paralympic", "Rowing", "Female"): (1, 1.0),
+    }
