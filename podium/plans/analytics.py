@@ -70,29 +70,40 @@ def bottom_medalists(combined: DataFrame, k: int = 10) -> DataFrame:
     return tail.select("competition", "pos", "athlete", "medals")
 
 
-def youngest_oldest_medalists(combined: DataFrame) -> DataFrame:
+# One extreme of one competition: the first medalist row by age in the given
+# direction, ties broken by athlete, discipline, medal and country.
+_EXTREME_SQL = """
+SELECT competition, :extreme AS extreme, athlete, age, discipline, medal, country
+FROM {medalists}
+WHERE competition = :competition AND age IS NOT NULL
+ORDER BY age {direction}, athlete, discipline, medal, country
+LIMIT 1
+"""
+
+
+def youngest_oldest_medalists(combined: DataFrame, competitions: tuple[str, ...] = COMPETITIONS) -> DataFrame:
     """Youngest and oldest medalist per competition, ties broken by name and event fields.
 
-    One aggregation: the minimum of a struct led by the age (or the negated
-    age) picks the extreme row and its tie-breakers together.
+    One ``ORDER BY ... LIMIT 1`` query per competition and direction, in
+    SQL over the medalist table. Spark runs each as a per-task top-1 kept
+    in a bounded heap and a merge of one row per task, so nothing is sorted
+    whole; the competition filter prunes the stacked table to one branch.
     """
-    rest = ["athlete", "discipline", "medal", "country"]
-    aged = combined.where(F.col("age").isNotNull())
-    picked = aged.groupBy("competition").agg(
-        F.min(F.struct(F.col("age").alias("key"), *rest)).alias("youngest"),
-        F.min(F.struct((-F.col("age")).alias("key"), *rest)).alias("oldest"),
-    )
-    rows = picked.select(
-        "competition",
-        F.explode(
-            F.array(
-                F.struct(F.lit("youngest").alias("extreme"), F.col("youngest.key").alias("age"), *[F.col(f"youngest.{c}").alias(c) for c in rest]),
-                F.struct(F.lit("oldest").alias("extreme"), (-F.col("oldest.key")).alias("age"), *[F.col(f"oldest.{c}").alias(c) for c in rest]),
-            )
-        ).alias("_r"),
-    )
-    return rows.select(
-        "competition", "_r.extreme", "_r.athlete", F.col("_r.age").cast("int").alias("age"), "_r.discipline", "_r.medal", "_r.country"
+    spark = combined.sparkSession
+    parts = [
+        spark.sql(
+            _EXTREME_SQL.replace("{direction}", direction),
+            args={"competition": competition, "extreme": extreme},
+            medalists=combined,
+        )
+        for competition in competitions
+        for extreme, direction in (("youngest", "ASC"), ("oldest", "DESC"))
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(
+        "competition", "extreme", "athlete", F.col("age").cast("int").alias("age"), "discipline", "medal", "country"
     )
 
 
@@ -251,7 +262,7 @@ def run_bottom_medalists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_youngest_oldest_medalists(spark: SparkSession, folder: str) -> DataFrame:
-    return youngest_oldest_medalists(build_combined_medalists(spark, folder))
+    return youngest_oldest_medalists(written_combined_medalists(spark, folder))
 
 
 def run_age_outlier_medalists(spark: SparkSession, folder: str) -> DataFrame:

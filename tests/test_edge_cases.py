@@ -354,3 +354,24 @@ def test_gender_shares_sum_to_one_per_discipline(spark):
         ("olympic", "Judo", None): (1, 1.0),
         ("paralympic", "Rowing", "Female"): (1, 1.0),
     }
+
+
+def test_extremes_break_age_ties_by_name_and_ignore_null_ages(spark):
+    from podium.plans.analytics import youngest_oldest_medalists
+
+    # Made-up medalist rows: two youngest share an age, one row has no age.
+    combined = spark.createDataFrame(
+        [("olympic", "Zed", 16, "Female", "Rowing", "Gold", "Land", 10),
+         ("olympic", "Amy", 16, "Female", "Judo", "Silver", "Land", 10),
+         ("olympic", "Old", 44, "Male", "Rowing", "Bronze", "Isle", 5),
+         ("olympic", "Nul", None, "Male", "Rowing", "Gold", "Isle", 5),
+         ("paralympic", "Una", 30, "Female", "Rowing", "Gold", "Isle", 5)],
+        "competition string, athlete string, age int, gender string, discipline string, medal string, country string, population bigint",
+    )
+    got = {(r.competition, r.extreme): (r.athlete, r.age) for r in youngest_oldest_medalists(combined).collect()}
+    assert got == {
+        ("olympic", "youngest"): ("Amy", 16),
+        ("olympic", "oldest"): ("Old", 44),
+        ("paralympic", "youngest"): ("Una", 30),
+        ("paralympic", "oldest"): ("Una", 30),
+    }
