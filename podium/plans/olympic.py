@@ -237,13 +237,13 @@ def country_coverage(medals: DataFrame, population: DataFrame, n: int = 35, year
 
 
 def namesake_athletes(athletes: DataFrame) -> DataFrame:
-    """(name, country) pairs held by two or more distinct athlete ids."""
-    ids = athletes.select("name", "country", "athlete_id").distinct()
-    return (
-        ids.groupBy("name", "country")
-        .agg(F.array_sort(F.collect_list("athlete_id")).alias("ids"), F.count("athlete_id").cast("int").alias("n_ids"))
-        .where(F.col("n_ids") >= 2)
-    )
+    """(name, country) pairs held by two or more distinct athlete ids.
+
+    One aggregation: the set of ids is deduplicated on the map side, so
+    repeated roster rows never travel, and the ids are sorted per pair.
+    """
+    ids = athletes.groupBy("name", "country").agg(F.array_sort(F.collect_set("athlete_id")).alias("ids"))
+    return ids.select("name", "country", "ids", F.size("ids").cast("int").alias("n_ids")).where(F.col("n_ids") >= 2)
 
 
 def attach_list_by_order(athletes: DataFrame, items: Sequence[str]) -> DataFrame:
