@@ -1,6 +1,8 @@
-"""Document collections kept as folders of JSON Lines files.
+"""Document collections kept as folders of files.
 
-A collection is a folder; each document is one JSON object on one line.
+A collection is a folder; by default each document is one JSON object on one
+line (JSON Lines), and any other file-based Spark format (Parquet, ORC, ...)
+with its options can be chosen per store.
 Loads are grouped by a run identifier: every run writes its own partition
 (``load_run=<run_id>``) through Spark's dynamic partition overwrite, so
 
@@ -24,11 +26,21 @@ RUN_PARTITION = "load_run"
 
 
 class DocumentStore:
-    """A root folder holding one sub-folder per named collection."""
+    """A root folder holding one sub-folder per named collection.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``file_format`` and ``options`` are passed to Spark's file writer and
+    reader; JSON documents keep their null fields.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "json", options: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.format = file_format
+        self.options = dict(options or {})
+        if file_format == "json":
+            self.options.setdefault("ignoreNullFields", "false")
 
     def path(self, collection: str) -> str:
         return f"{self.root}/{collection}"
@@ -41,17 +53,18 @@ class DocumentStore:
         """
         docs = df.withColumn("run_id", F.lit(run_id)).withColumn(RUN_PARTITION, F.lit(run_id))
         (
-            docs.write.mode("overwrite")
+            docs.write.format(self.format)
+            .options(**self.options)
+            .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("ignoreNullFields", "false")
             .partitionBy(RUN_PARTITION)
-            .json(self.path(collection))
+            .save(self.path(collection))
         )
 
     def read(self, collection: str, schema: T.StructType, run_id: str | None = None) -> DataFrame:
         """All documents of ``collection`` under ``schema`` (one run's when given)."""
         full = T.StructType(list(schema.fields) + [T.StructField(RUN_PARTITION, T.StringType())])
-        df = self.spark.read.schema(full).json(self.path(collection))
+        df = self.spark.read.format(self.format).options(**self.options).schema(full).load(self.path(collection))
         if run_id is not None:
             df = df.where(F.col(RUN_PARTITION) == F.lit(run_id))
         return df.drop(RUN_PARTITION)

@@ -185,3 +185,14 @@ def test_roster_validation_rules(spark):
     ]
     out = {r.athlete_id: list(r.failed) for r in validate_athletes(table(spark, "athletes", rows)).collect()}
     assert out == {1: [], 2: ["name"], 3: ["gender"], 4: ["birth_date"], 5: ["birth_date", "height_m_ft"]}
+
+
+def test_collections_in_another_file_format(spark, scratch):
+    store = DocumentStore(spark, os.path.join(scratch, "parquet-collections"), file_format="parquet")
+    oly = _medalists(spark, AWKWARD[:2])
+    para = _medalists(spark, [AWKWARD[2], (None, None, None, None, None, None, None)])
+    load_medalists(store, oly, para, "run-a")
+    again = load_medalists(store, oly, para, "run-a")
+    got = Counter(tuple(r)[2:] for r in again.collect())
+    assert got == Counter(AWKWARD[:3] + [(None,) * 7])
+    assert any(f.endswith(".parquet") for _, _, fs in os.walk(store.path(OLYMPIC_COLLECTION)) for f in fs)
