@@ -1,7 +1,9 @@
-"""Cleaning operators: alias pairs, respelling and duplicate removal."""
+"""Cleaning operators: alias pairs, respelling, bulk casts and duplicate removal."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows with exact repeats removed (all columns equal, nulls equal)."""
     return df.dropDuplicates()
 
+
+def cast_columns(df: DataFrame, names: Sequence[str], data_type: str, strict: bool = False) -> DataFrame:
+    """Cast the listed columns to one type, in place, in one projection.
+
+    Column positions are kept. A value that does not convert (text that is
+    not a number, a number that does not fit, such as a world population in
+    32 bits) becomes null; with ``strict`` Spark's plain cast is used, which
+    raises on such a value under ANSI mode, the default.
+    """
+    def cast(name: str) -> F.Column:
+        return F.col(name).cast(data_type) if strict else F.col(name).try_cast(data_type)
+
+    return df.withColumns({name: cast(name) for name in names})

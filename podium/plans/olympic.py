@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.parsing import age_in_year, medal_class
 from podium.operators.aggregates import numbered
+from podium.operators.cleaning import cast_columns
 from podium.operators.joins import collapsed_left_join
 from podium.plans.population import (
     POPULATION_DIMENSION_SQL,
@@ -119,7 +120,8 @@ def olympic_medalists_compat(
     )
     pop = (
         population_in_year(population, year)
-        .select(F.col("country_name").alias("country"), F.col("value").try_cast("int").alias("population"))
+        .select(F.col("country_name").alias("country"), F.col("value").alias("population"))
+        .transform(lambda df: cast_columns(df, ["population"], "int"))
         .dropna(how="any")
         .distinct()
     )

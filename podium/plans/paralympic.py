@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.parsing import truncated_number, whole_number
 from podium.operators.aggregates import numbered, value_counts
+from podium.operators.cleaning import cast_columns
 from podium.operators.nested import explode_positions, zip_longest, zip_shortest
 from podium.plans.olympic import MEDALIST_COLUMNS
 from podium.plans.population import (
@@ -136,15 +137,16 @@ def paralympic_medalists_compat(
         .where(F.col("medal").isNotNull())
         .join(pop, F.col("team") == F.col("_pname"))
     )
-    return joined.select(
+    out = joined.select(
         F.col("name").alias("athlete"),
         truncated_number("age").alias("age"),
         F.col("sex").alias("gender"),
         F.col("sport").alias("discipline"),
         "medal",
         F.col("team").alias("country"),
-        F.col("value").try_cast("int").alias("population"),
+        F.col("value").alias("population"),
     )
+    return cast_columns(out, ["population"], "int")
 
 
 def placings(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from podium.functions.formatting import with_thousands_separator
@@ -18,7 +20,7 @@ from podium.operators.aggregates import (
     top_k_per_group,
     value_counts,
 )
-from podium.operators.cleaning import clean_alias_pairs, respell
+from podium.operators.cleaning import cast_columns, clean_alias_pairs, respell
 from podium.plans import olympic, paralympic, population
 from podium.plans.analytics import combined_medalists, country_medal_table, gender_medal_bars, gender_medal_tally
 from podium.plans.reports import paralympic_medal_report
@@ -375,3 +377,13 @@ def test_extremes_break_age_ties_by_name_and_ignore_null_ages(spark):
         ("paralympic", "youngest"): ("Una", 30),
         ("paralympic", "oldest"): ("Una", 30),
     }
+
+
+def test_bulk_cast_keeps_positions_and_nulls_what_does_not_fit(spark):
+    # Made-up values: a world total beyond 32 bits and a text sentinel.
+    df = spark.createDataFrame([("World", 7_600_000_000, "34"), ("Land", 5, "NA")], "name string, value bigint, age string")
+    out = cast_columns(df, ["value", "age"], "int")
+    assert out.columns == ["name", "value", "age"]
+    assert [tuple(r) for r in out.orderBy("name").collect()] == [("Land", 5, None), ("World", None, 34)]
+    with pytest.raises(ArithmeticException):
+        cast_columns(df, ["value"], "int", strict=True).collect()
