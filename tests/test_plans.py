@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.aggregates import top_k, top_k_per_group
-from podium.plans import analytics, documents, olympic, paralympic, population, quality, reports
+from podium.plans import analytics, documents, olympic, paralympic, population, quality, reports, timeline
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -30,6 +30,11 @@ LAZY_QUERIES = [
     documents.run_collection_medal_report,
     documents.run_scan_collection,
     quality.run_duplicate_rows_audit,
+    timeline.run_medals_by_day,
+    timeline.run_late_award_report,
+    paralympic.run_para_medal_table_by_code,
+    analytics.run_discipline_gender_balance,
+    analytics.run_youngest_oldest_medalists,
 ]
 
 
