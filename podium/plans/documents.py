@@ -148,16 +148,25 @@ def scan_collection(docs: DataFrame, collection: str) -> DataFrame:
     return rows.drop("collection")
 
 
-def collection_medal_report(docs: DataFrame, k: int = 10) -> DataFrame:
-    """The medal report of every collection, read straight from its documents.
+def report_fields(docs: DataFrame) -> DataFrame:
+    """The typed fields a collection report needs, one row per document.
 
-    Documents loaded twice count twice; medal labels lose a trailing ' Medal'
-    so both competitions' spellings tally together.
+    Medal labels lose a trailing ' Medal' so both competitions' spellings
+    tally together.
     """
-    fields = document_fields(docs).select(
+    return document_fields(docs).select(
         "collection", "athlete", "gender", "discipline", medal_class("medal").alias("medal")
     )
-    return medal_report(fields, group_cols=["collection"], k=k, totals=True, disciplines=True)
+
+
+def collection_medal_report(docs: DataFrame, k: int = 10) -> DataFrame:
+    """The medal report of every collection, read straight from its documents.
+
+    Documents loaded twice count twice. Each report section reads the
+    fields again; ``run_collection_medal_report`` writes them once first so
+    the bodies are parsed once.
+    """
+    return medal_report(report_fields(docs), group_cols=["collection"], k=k, totals=True, disciplines=True)
 
 
 def collection_duplicate_docs(docs: DataFrame) -> DataFrame:
@@ -270,7 +279,10 @@ def run_scan_collection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_collection_medal_report(spark: SparkSession, folder: str) -> DataFrame:
-    return collection_medal_report(GamesTables(spark, folder).medalist_docs)
+    """Parse the whole collection once into typed fields, write them, and report from the written table."""
+    out = fresh_folder(spark, "collection-report-fields")
+    report_fields(GamesTables(spark, folder).medalist_docs).write.parquet(out)
+    return medal_report(spark.read.parquet(out), group_cols=["collection"], totals=True, disciplines=True)
 
 
 def run_collection_duplicate_docs(spark: SparkSession, folder: str) -> DataFrame:
