@@ -87,20 +87,23 @@ def repeated_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and exact repeats per table.
 
     Rows are equal when every column is equal, nulls equal to nulls and
-    lists compared element by element, as in ``DataFrame.distinct``. The
-    distinct count shuffles each table once on all its columns.
+    lists compared element by element, as in ``DataFrame.distinct``. Each
+    table is read once: a count per distinct row (combined on the map side,
+    so repeats never travel) gives both the rows, as the sum of the counts,
+    and the distinct rows, as the number of counts.
     """
     parts = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        totals = per_row.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        )
         parts.append(
-            total.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
-            .join(distinct.select(F.lit(name).alias("table_name"), "distinct_rows"), "table_name")
-            .select(
-                "table_name",
+            totals.select(
+                F.lit(name).alias("table_name"),
                 "rows",
-                F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+                "distinct_rows",
                 (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated"),
             )
         )
