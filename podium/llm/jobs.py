@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import chat, quality, sharding, subwords, tokens, toxicity
+from podium.llm import chat, decontamination, lines, neighbours, quality, sharding, simhash, subwords, tokens, toxicity
 from podium.llm.tables import numbered, stored
 from podium.tables import read_table
 from podium.workspace import fresh_folder
@@ -97,3 +97,27 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
         "valid",
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and the place."""
+    return decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal digits and its group of near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).select("doc_id", "fingerprint", "component_id")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others, after scaling to whole numbers."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return neighbours.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred before, and the numbers of the lines deleted."""
+    return lines.drop_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.words import pieces, ranges, texts_of
+from podium.llm.words import WordTable, by_position, pieces, ranges, texts_of
 
 MARK = "\u2581"
 # A word with all markers before it; the last one also takes those at the end of the text.
@@ -25,12 +26,13 @@ MARKED = re.compile(f"[ {MARK}]+[^ {MARK}]+(?:[ {MARK}]+$)?|[ {MARK}]+$")
 
 
 class MarkedWords:
-    """The table of distinct marked words; it is emptied when it holds ``limit`` words."""
+    """Segments texts by their distinct marked words."""
 
-    def __init__(self, model: str, limit: int = 700_000):
+    def __init__(self, model: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.model, self.limit, self.ids = SentencePieceProcessor(model_file=model), limit, {}
+        self.model = SentencePieceProcessor(model_file=model)
+        self.table = WordTable(lambda words: [np.array(x, "<i4").tobytes() for x in self.model.encode(words, num_threads=1)])
         names = (self.model.id_to_piece(i) for i in range(self.model.vocab_size()))
         plain = self.model.normalize(" \uff21  b ") == f"{MARK}{MARK}\uff21{MARK}{MARK}b{MARK}"
         self.by_word = plain and not any(MARK in x.lstrip(MARK) for x in names)
@@ -48,24 +50,21 @@ class MarkedWords:
         counts = np.concatenate([np.diff(split.offsets.to_numpy()), [len(c) for c in cut]]).astype(np.int64)
         codes, table = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
 
-        if len(self.ids) > self.limit:
-            self.ids = {}
-        missing = [x for x in table if x not in self.ids]
-        self.ids.update((x, np.array(ids, "<i4").tobytes()) for x, ids in zip(missing, self.model.encode(missing, num_threads=1), strict=True))
-        found = [self.ids[x] for x in table]
-        lengths = np.fromiter((len(x) // 4 for x in found), np.int64, len(found))
-        ids, starts = np.frombuffer(b"".join(found), "<i4"), np.cumsum(lengths) - lengths
-
         # Back to the order of the texts.
         order = np.argsort(np.concatenate([usual, odd]))
         codes = codes[ranges((np.cumsum(counts) - counts)[order], counts[order])]
-        ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(counts[order])])]
-        ids = ids[ranges(starts[codes], lengths[codes])]
+        ids, ends = by_position(self.table.find(table), codes, np.concatenate([[0], np.cumsum(counts[order])]))
         if end:
             ids, ends = np.insert(ids, ends[1:], self.model.eos_id()), ends + np.arange(len(ends))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
 
+@cache
+def marked_words(model: str) -> MarkedWords:
+    """One table for all tasks of a Python worker."""
+    return MarkedWords(model)
+
+
 def encode_subwords(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs``, as the sentencepiece library segments its whole text.
 
@@ -74,7 +73,7 @@ def encode_subwords(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = MarkedWords(model)
+        table = marked_words(model)
         for batch in pieces(batches, limit=4 << 20):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], table.encode(texts_of(batch), end)], ["doc_id", "ids"])
 

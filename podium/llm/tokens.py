@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.tables import stored
-from podium.llm.words import Words, pieces, ranges, texts_of
+from podium.llm.words import Words, WordTable, by_position, pieces, texts_of
 
 MANIFEST = "part long, path string, width int, doc_ids array<bigint>, n_tokens long"
 
@@ -33,24 +34,40 @@ class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
     That is exact for a tokenizer that drops white space and splits words at
-    it; with any other, whole texts are encoded. The table of words is emptied
-    when it holds ``limit`` words.
+    it; with any other, whole texts are encoded.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit, self.ids = Tokenizer.from_file(path), limit, {}
+        self.tokenizer, self.table = Tokenizer.from_file(path), WordTable(self._encode_words)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         steps = {x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])}
         self.by_word = split.get("behavior") == "Removed" and split.get("invert") and steps <= {"NFC", "Replace", "Lowercase"} and "\\s" in str(split["pattern"])
         self.lower = self.by_word and "Lowercase" in steps
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for x, i in self.tokenizer.get_vocab().items() if suffix and x.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str], at_once: int = 512) -> list[bytes]:
+        """Words of letters are encoded many at once, and told apart by the tokens that end a word."""
+        found = dict.fromkeys(words, b"")
+        letters = [x for x in words if x.isalpha()]
+        for i in range(0, len(letters), at_once):
+            own = letters[i : i + at_once]
+            ids = self._encode([" ".join(own)])[0]
+            ends = 4 * (np.flatnonzero(self.last[np.frombuffer(ids, "<u4")]) + 1)
+            parts = [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(own) else self._encode(own)
+            found.update(zip(own, parts, strict=True))
+        rest = [x for x in words if not x.isalpha()]
+        found.update(zip(rest, self._encode(rest), strict=True))
+        return list(found.values())
+
     def _parts(self, word: str) -> tuple[str, str]:
         """A word of letters in lower case, and the punctuation after it, which is a token of its own."""
         stem = word.rstrip(".,;:!?")
@@ -64,18 +81,15 @@ class WordEncoder:
             found = self._encode(texts.to_pylist())
             return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
         words = Words(texts)
-        parts = [self._parts(x) for x in words.table]
-        if len(self.ids) > self.limit:
-            self.ids = {}
-        ids = self.ids
-        missing = list({x for pair in parts for x in pair if x not in ids})
-        ids.update(zip(missing, self._encode(missing), strict=True))
-        found = [ids[a] + ids[b] for a, b in parts]
-        lengths = np.fromiter((len(x) // 4 for x in found), np.int64, len(found))
-        starts, flat = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(found), "<u4")
-        each = lengths[words.codes]
-        ends = np.concatenate([[0], np.cumsum(each)])[words.starts]
-        return flat[ranges(starts[words.codes], each)], np.diff(ends)
+        parts = self.table.find([x for word in words.table for x in self._parts(word)])
+        ids, starts = by_position([a + b for a, b in zip(parts[::2], parts[1::2], strict=True)], words.codes, words.starts)
+        return ids, np.diff(starts)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One table of words for all tasks of a Python worker."""
+    return WordEncoder(path)
 
 
 def _append(ids: np.ndarray, counts: np.ndarray, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -98,13 +112,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id or 0) <= 1 << 16 else 4
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
         path, doc_ids, counts = f"{base}/{uuid.uuid4().hex}.ids", [], [np.zeros(1, np.int64)]
         with store.open_output_stream(path) as out:
-            for batch in pieces(batches):
+            for batch in pieces(batches, limit=4 << 20):
                 ids, lengths = _append(*encoder.encode(texts_of(batch)), end_id)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 doc_ids.append(batch["doc_id"])

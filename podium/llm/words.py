@@ -6,7 +6,7 @@ distinct word and then look results up by position with numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,3 +61,30 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of ``values`` within each text."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+class WordTable:
+    """Token ids of distinct words, as little-endian 32-bit integers, each word encoded once.
+
+    Beyond ``limit`` words, only those of the latest texts are kept; the others
+    are encoded anew when they come again.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+        self.encode, self.limit, self.ids = encode, limit, {}
+
+    def find(self, words: list[str]) -> list[bytes]:
+        missing = [x for x in dict.fromkeys(words) if x not in self.ids]
+        self.ids.update(zip(missing, self.encode(missing), strict=True))
+        found = [self.ids[x] for x in words]
+        if len(self.ids) > self.limit:
+            self.ids = dict(zip(words, found, strict=True))
+        return found
+
+
+def by_position(found: list[bytes], codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of texts whose words are ``found[codes]``, and where each text's ids begin."""
+    lengths = np.fromiter((len(x) // 4 for x in found), np.int64, len(found))
+    each = lengths[codes]
+    ids = np.frombuffer(b"".join(found), "<i4")[ranges((np.cumsum(lengths) - lengths)[codes], each)]
+    return ids, np.concatenate([[0], np.cumsum(each)])[starts]
