@@ -185,33 +185,11 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k.
 
-    A group may hold most of the rows, so it must never be ranked whole in
-    one task. For a ``row_number() <= k`` filter Spark adds a partial
-    window-group limit before the shuffle, so every task sends at most k
-    rows per group; it does so while k is within the session's
-    ``spark.sql.optimizer.windowGroupLimitThreshold``. Beyond it, each group
-    is first cut into ``buckets`` slices by a hash of ``tie_key`` and ranked
-    per slice (any row of the group's top k is in its slice's top k), and
-    only the ``buckets * k`` survivors per group are ranked together.
+    A group may hold most of the rows, so it is never ranked whole in one task:
+    it is cut into ``buckets`` slices by a hash of ``tie_key`` and ranked per slice.
+    Any row of the group's top k is in its slice's top k, so only the
+    ``buckets * k`` survivors per group are ranked together.
     """
-    limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if k > limit:
-        return _top_k_per_group_by_slices(df, group_cols, k, order, tie_key, pos_name, buckets)
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    ranked = df.withColumn(pos_name, F.row_number().over(w).cast("int"))
-    return ranked.where(F.col(pos_name) <= k)
-
-
-def _top_k_per_group_by_slices(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    k: int,
-    order: Sequence[Column],
-    tie_key: str,
-    pos_name: str,
-    buckets: int,
-) -> DataFrame:
-    """``top_k_per_group`` ranked in two phases: per hashed slice of each group, then per group."""
     slice_col = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(buckets))
     local = Window.partitionBy(*group_cols, slice_col).orderBy(*order)
     survivors = df.withColumn("_rn", F.row_number().over(local)).where(F.col("_rn") <= k).drop("_rn")

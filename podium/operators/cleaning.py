@@ -54,11 +54,6 @@ def respell(df: DataFrame, column: str, pairs: DataFrame, keep_original: str | N
     )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows with exact repeats removed (all columns equal, nulls equal)."""
-    return df.dropDuplicates()
-
-
 def cast_columns(df: DataFrame, names: Sequence[str], data_type: str, strict: bool = False) -> DataFrame:
     """Cast the listed columns to one type, in place, in one projection.
 

@@ -31,8 +31,7 @@ def write_verdicts(spark: SparkSession, checked: DataFrame, path: str) -> DataFr
     written files, so the verdicts never recompute them.
     """
     checked.write.mode("errorifexists").partitionBy("valid").parquet(path)
-    written = spark.read.parquet(path)
-    return written.withColumn("valid", F.col("valid").cast("boolean"))
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 def quarantine_path(path: str) -> str:

@@ -8,6 +8,8 @@ from the written table, so the report reads what was published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,9 +91,14 @@ def read_text_split(spark: SparkSession, path: str) -> DataFrame:
 def export_medalists_csv(spark: SparkSession, medalists: DataFrame, path: str) -> DataFrame:
     """Write a medalist table as CSV files with a header and read the folder back."""
     write_csv(medalists.select(*MEDALIST_CSV_SCHEMA.fieldNames()), path)
-    return spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False).schema(
-        MEDALIST_CSV_SCHEMA
-    ).csv(path)
+    return read_csv(spark, path, MEDALIST_CSV_SCHEMA)
+
+
+def _write_attempt(medalists: DataFrame, out_folder: str) -> DataFrame:
+    """Write a table to a folder of its own inside ``out_folder`` and read it back."""
+    folder = f"{out_folder.rstrip('/')}/{uuid.uuid4().hex}"
+    medalists.write.parquet(folder)
+    return medalists.sparkSession.read.schema(medalists.schema).parquet(folder)
 
 
 def paralympic_files_to_report(
@@ -106,15 +113,16 @@ def paralympic_files_to_report(
 ) -> DataFrame:
     """From Paralympic record JSON, result-sheet CSV and population CSV to the report.
 
-    Writes the medalist table to ``out_folder`` as Parquet and returns the
-    report rows computed from the written table.
+    Writes the medalist table as Parquet and returns the report rows computed
+    from the written table. Each call writes to a new folder inside ``out_folder``,
+    so the job can be run again after a stop.
     """
     records = read_json_records(spark, records_path)
     results = read_csv(spark, results_path, RESULTS_CSV_SCHEMA)
     population = read_csv(spark, population_path, POPULATION_CSV_SCHEMA)
     dimension = population_dimension(population, aliases, extra, year)
-    paralympic_medalists(records, results, dimension).write.mode("errorifexists").parquet(out_folder)
-    return paralympic_medal_report(spark.read.parquet(out_folder))
+    written = _write_attempt(paralympic_medalists(records, results, dimension), out_folder)
+    return paralympic_medal_report(written)
 
 
 def olympic_files_to_report_and_load(
@@ -132,7 +140,7 @@ def olympic_files_to_report_and_load(
 ) -> DataFrame:
     """From roster, medal and population CSV files to the report and the load.
 
-    Writes the medalist table to ``out_folder``, appends it as documents to
+    Writes the medalist table to a new folder inside ``out_folder``, appends it as documents to
     ``collection`` under ``run_id`` (restartable: a rerun with the same id
     replaces that run's documents), and returns the report rows computed
     from the written table.
@@ -141,8 +149,7 @@ def olympic_files_to_report_and_load(
     medals = read_csv(spark, medals_path, MEDALS_CSV_SCHEMA)
     population = read_csv(spark, population_path, POPULATION_CSV_SCHEMA)
     dimension = population_dimension(population, aliases, extra, year)
-    olympic_medalists(medals, athletes, dimension).write.mode("errorifexists").parquet(out_folder)
-    written = spark.read.parquet(out_folder)
+    written = _write_attempt(olympic_medalists(medals, athletes, dimension), out_folder)
     load_medalists_collection(store, written, collection, run_id)
     return olympic_medal_report(written)
 

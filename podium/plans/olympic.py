@@ -148,6 +148,25 @@ def athlete_country_medals(athletes: DataFrame, medals: DataFrame, age_year: int
     )
 
 
+def country_athlete_medals(athletes: DataFrame, medals: DataFrame, age_year: int = AGE_YEAR) -> DataFrame:
+    """Athletes per country, gender and age beside their country's medals of each type.
+
+    Counts say what pairing every athlete with every medal of the country would
+    show: ``pairs`` is the number of such rows, where an athlete whose country won
+    nothing still gives one. Both tables are counted before they are joined.
+    """
+    people = athletes.groupBy("country", "gender", age_in_year("birth_date", age_year).alias("age")).agg(F.count("*").alias("athletes"))
+    kinds = {"gold": "Gold Medal", "silver": "Silver Medal", "bronze": "Bronze Medal"}
+    won = medals.groupBy("country").agg(F.count("*").alias("medals"), *(F.count_if(F.col("medal_type") == v).alias(k) for k, v in kinds.items()))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in (*kinds, "medals")]
+    return people.join(won, "country", "left").select("country", "gender", "age", "athletes", *counts).withColumn("pairs", F.col("athletes") * F.greatest("medals", F.lit(1)))
+
+
+def medal_events_by_gender(medals: DataFrame) -> DataFrame:
+    """Distinct awards per discipline, event and the award's own sex: W, M, or X for mixed events."""
+    return medals.groupBy("discipline", "event", "athlete_sex").agg(F.count_distinct("award_id").alias("awards"))
+
+
 def athlete_ages(athletes: DataFrame, age_year: int = AGE_YEAR) -> DataFrame:
     """Age in ``age_year`` of every roster row, from the year its birth date starts with."""
     return athletes.select("athlete_id", "name", "birth_date", age_in_year("birth_date", age_year).alias("age"))
@@ -254,7 +273,8 @@ def attach_list_by_order(athletes: DataFrame, items: Sequence[str]) -> DataFrame
     Only the first len(items) ids are ordered (a distributed top-n), numbered
     and joined back; rows past the list get a null item.
     """
-    rows = athletes.dropDuplicates()
+    # Rows with equal ids are copies, so two columns tell rows apart.
+    rows = athletes.select("athlete_id", "name").distinct()
     n = len(items)
     if n == 0:
         return rows.select("athlete_id", "name", F.lit(None).cast("string").alias("item"))
@@ -263,17 +283,17 @@ def attach_list_by_order(athletes: DataFrame, items: Sequence[str]) -> DataFrame
     return rows.select("athlete_id", "name").join(head, "athlete_id", "left")
 
 
-def distinct_winners_approx(medals: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct winner names per country (HyperLogLog++).
+def distinct_winners_approx(medals: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Estimated distinct winner names per country, from a HyperLogLog sketch.
 
-    With a 1% relative standard deviation an estimate beyond 5% of the exact
-    count is a five-sigma event; the sketch is merged from per-partition
-    partials, so a hot country costs no more than any other.
+    The sketch counts small groups exactly; with 2^14 buckets large ones are off
+    by about 0.6%, so 5% is far beyond any estimate. Sketches merge from
+    per-partition partials, so a hot country costs no more than any other.
     """
     return (
         medals.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.approx_count_distinct("athlete_name", relative_sd).cast("double").alias("winners"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("athlete_name", lg_buckets)).cast("double").alias("winners"))
     )
 
 
@@ -308,6 +328,15 @@ def run_olympic_medalists_compat(spark: SparkSession, folder: str) -> DataFrame:
     return olympic_medalists_compat(t.medals, t.athletes, t.population)
 
 
+def run_country_athlete_medals(spark: SparkSession, folder: str) -> DataFrame:
+    t = GamesTables(spark, folder)
+    return country_athlete_medals(t.athletes, t.medals)
+
+
+def run_medal_events_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return medal_events_by_gender(GamesTables(spark, folder).medals)
+
+
 def run_athlete_country_medals(spark: SparkSession, folder: str) -> DataFrame:
     t = GamesTables(spark, folder)
     return athlete_country_medals(t.athletes, t.medals)
@@ -416,6 +445,20 @@ SELECT a.country, a.gender, m.medal_type, m.athlete_name, m.event, m.discipline,
 FROM athletes a LEFT JOIN medals m ON a.country = m.country
 """
 
+COUNTRY_ATHLETE_MEDALS_SQL = f"""
+WITH p AS (SELECT country, gender, {_AGE_SQL.format(d="birth_date")} AS age, count(*) AS athletes FROM athletes GROUP BY ALL),
+m AS (SELECT country, count(*) AS medals, count(*) FILTER (medal_type = 'Gold Medal') AS gold,
+      count(*) FILTER (medal_type = 'Silver Medal') AS silver, count(*) FILTER (medal_type = 'Bronze Medal') AS bronze
+      FROM medals GROUP BY country)
+SELECT p.country, gender, age, athletes, coalesce(gold, 0) AS gold, coalesce(silver, 0) AS silver,
+       coalesce(bronze, 0) AS bronze, coalesce(medals, 0) AS medals, athletes * greatest(coalesce(medals, 0), 1) AS pairs
+FROM p LEFT JOIN m ON p.country = m.country
+"""
+
+MEDAL_EVENTS_BY_GENDER_SQL = """
+SELECT discipline, event, athlete_sex, count(DISTINCT award_id) AS awards FROM medals GROUP BY ALL
+"""
+
 ATHLETE_AGES_SQL = f"""
 SELECT athlete_id, name, birth_date, {_AGE_SQL.format(d="birth_date")} AS age FROM athletes
 """

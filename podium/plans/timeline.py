@@ -14,7 +14,7 @@ per-day table, which has one row per day and type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.tables import GamesTables
@@ -52,6 +52,11 @@ def medals_by_day(medals: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day(column: str) -> Column:
+    """The day of a point in time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
+
+
 def late_award_report(medals: DataFrame, late_days: int = 1) -> DataFrame:
     """Per country: distinct awards, those published ``late_days`` or more days after the medal day, and the longest delay.
 
@@ -61,7 +66,7 @@ def late_award_report(medals: DataFrame, late_days: int = 1) -> DataFrame:
     the longest delay.
     """
     awards = _awards(medals).where(F.col("country").isNotNull())
-    delay = F.datediff(F.to_date("published_at"), _medal_day())
+    delay = F.datediff(_utc_day("published_at"), _medal_day())
     return (
         awards.select("country", delay.alias("_delay"))
         .groupBy("country")

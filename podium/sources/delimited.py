@@ -2,10 +2,10 @@
 and raw line splitting.
 
 The CSV options are set for real-world exports: inner quotes are doubled
-(``escape='"'``), quoted fields may span lines (``multiLine``), and blanks
-around values are kept as written. A multi-line CSV file cannot be split
-between tasks, so large inputs should arrive as many files; every reader
-accepts a folder or a glob.
+(``escape='"'``), quoted fields may span lines, blanks around values are kept as
+written, and an empty field is null unless it is quoted. One task reads a whole
+file whose fields may span lines; with ``multi_line=False`` large files are split
+between tasks. Every reader accepts a folder or a glob.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ _CSV_READ = {
     "header": True,
     "escape": '"',
     "quote": '"',
-    "multiLine": True,
     "mode": "PERMISSIVE",
+    # No field holds this character, so a quoted empty field stays apart from a missing one.
+    "nullValue": "\0",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,22 +36,22 @@ _CSV_WRITE = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV under a declared schema, bound by position.
 
     The header line is skipped and its names ignored; a cell that does not
     parse as its column's type becomes null while the rest of the row stays.
     """
-    return spark.read.options(**_CSV_READ).option("enforceSchema", True).schema(schema).csv(path)
+    return spark.read.options(**_CSV_READ, multiLine=multi_line, enforceSchema=True).schema(schema).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV taking names from the header and types from all values.
 
     Inference costs one extra pass over the input; use ``read_csv`` with a
     schema for large inputs.
     """
-    return spark.read.options(**_CSV_READ).option("inferSchema", True).csv(path)
+    return spark.read.options(**_CSV_READ, multiLine=multi_line, inferSchema=True).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -84,7 +85,7 @@ def split_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     )
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(F.broadcast(splits), ["_file", "_start"])
+    numbered = lines.join(splits, ["_file", "_start"])
     fields = F.split(F.col("value"), re.escape(sep), -1)
     return numbered.select(
         (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint").alias("line_no"),

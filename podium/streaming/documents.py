@@ -5,11 +5,9 @@ stream keeps, per (collection, body), the earliest-loaded document (ties:
 smallest doc_id) and the number of distinct documents seen, and upserts the
 changed keys into the target table after each micro-batch. A document id
 seen twice counts once, so re-delivered files and re-runs over the same
-documents leave the target unchanged. The memory of seen ids is bounded by a
-watermark on ``loaded_at`` (``redelivery_horizon``): a re-delivered document
-carries its original load time, so it is either still remembered or older
-than the watermark and dropped. The per-(collection, body) state is the
-merged table itself and is kept.
+documents leave the target unchanged. All seen ids
+are remembered, in state spread over the executors; see the tally on keeping it
+on disk.
 """
 
 from __future__ import annotations
@@ -32,21 +30,12 @@ DOCUMENT_FEED_SCHEMA = T.StructType(
 
 MERGE_KEYS = ("collection", "body")
 
-# How far the feed may move past a document's load time while a re-delivered
-# copy of it is still recognised by id.
-REDELIVERY_HORIZON = "30 days"
-
-
-def deduplicated_documents(docs: DataFrame, redelivery_horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
+def deduplicated_documents(docs: DataFrame) -> DataFrame:
     """One row per (collection, body): earliest document and number of copies.
 
-    Works on a batch DataFrame as well as on a stream. With
-    ``redelivery_horizon`` None a stream remembers every document id.
+    Works on a batch DataFrame as well as on a stream.
     """
-    if redelivery_horizon and docs.isStreaming:
-        unique = docs.withWatermark("loaded_at", redelivery_horizon).dropDuplicatesWithinWatermark(["doc_id"])
-    else:
-        unique = docs.dropDuplicates(["doc_id"])
+    unique = docs.dropDuplicates(["doc_id"])
     merged = unique.groupBy(*MERGE_KEYS).agg(
         F.min(F.struct("loaded_at", "doc_id")).alias("_first"), F.count(F.lit(1)).alias("copies")
     )
@@ -64,14 +53,13 @@ def start_docs_dedup_merge(
     table_path: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
-    buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the merge stream over ``feed_path``, upserting into ``table_path``."""
     feed = spark.readStream.schema(DOCUMENT_FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table_path, MERGE_KEYS, buckets)
+        upsert_batch(batch, batch_id, table_path, MERGE_KEYS)
 
     writer = (
         deduplicated_documents(feed)
@@ -85,7 +73,7 @@ def start_docs_dedup_merge(
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The current deduplicated document table."""
-    table = read_table(spark, table_path)
+    table = read_table(spark, table_path, MERGE_KEYS)
     if table is None:
         return spark.createDataFrame(
             [], "collection string, body string, doc_id string, loaded_at timestamp, copies bigint"

@@ -9,17 +9,12 @@ may be re-delivered or published days after the medal date. The stream
 3. after each micro-batch upserts the changed tally rows into the tally
    table.
 
-Awards published days after their medal date are counted like any other:
-the stream's clock is the publication time, not the medal date. The
-deduplication state is bounded by a watermark on ``published_at``
-(``redelivery_horizon``): an award id is remembered until the feed has
-moved that far past its publication. A re-delivered copy carries the
-original's publication time, so it is either still remembered or older than
-the watermark, and is dropped either way; without the bound the state would
-hold every award id ever published. The feed must deliver awards in
-publication order within the horizon. The final table does not depend on
-batch boundaries or on restarts: progress and state are checkpointed and a
-replayed batch rewrites the same rows.
+Awards may arrive in any order and at any distance in time, so every award id
+is remembered. That state grows with the number of awards; it is spread over
+the executors by id, and the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) keeps it on their disks. The final
+table does not depend on batch boundaries or restarts: progress and state are
+checkpointed, and a replayed batch writes the same rows.
 """
 
 from __future__ import annotations
@@ -44,23 +39,13 @@ AWARD_FEED_SCHEMA = T.StructType(
 
 TALLY_KEYS = ("country", "medal_type")
 
-# How far the feed may move past an award's publication while a re-delivered
-# copy of it is still recognised by id.
-REDELIVERY_HORIZON = "30 days"
-
-
-def medal_tally(awards: DataFrame, redelivery_horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
+def medal_tally(awards: DataFrame) -> DataFrame:
     """Distinct awards and latest publication per (country, medal type).
 
-    Works on a batch DataFrame as well as on a stream; on a batch every
-    repeated award id counts once. With ``redelivery_horizon`` None a stream
-    remembers every award id without bound.
+    Works on a batch DataFrame as well as on a stream; every repeated award id
+    counts once.
     """
-    rows = awards.select("award_id", *TALLY_KEYS, "published_at")
-    if redelivery_horizon and awards.isStreaming:
-        unique = rows.withWatermark("published_at", redelivery_horizon).dropDuplicatesWithinWatermark(["award_id"])
-    else:
-        unique = rows.dropDuplicates(["award_id"])
+    unique = awards.select("award_id", *TALLY_KEYS, "published_at").dropDuplicates(["award_id"])
     return unique.groupBy(*TALLY_KEYS).agg(
         F.count(F.lit(1)).alias("awards"), F.max("published_at").alias("last_published")
     )
@@ -72,7 +57,6 @@ def start_live_medal_tally(
     table_path: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the tally stream over ``feed_path``, upserting into ``table_path``.
@@ -83,7 +67,7 @@ def start_live_medal_tally(
     feed = spark.readStream.schema(AWARD_FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table_path, TALLY_KEYS, buckets)
+        upsert_batch(batch, batch_id, table_path, TALLY_KEYS)
 
     writer = (
         medal_tally(feed)
@@ -97,7 +81,7 @@ def start_live_medal_tally(
 
 def read_tally(spark: SparkSession, table_path: str) -> DataFrame:
     """The current tally table."""
-    table = read_table(spark, table_path)
+    table = read_table(spark, table_path, TALLY_KEYS)
     if table is None:
         return spark.createDataFrame([], "country string, medal_type string, awards bigint, last_published timestamp")
     return table.select(*TALLY_KEYS, "awards", "last_published")

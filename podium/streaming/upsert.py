@@ -1,74 +1,48 @@
-"""Keyed upserts into a Parquet table, for ``foreachBatch`` sinks.
-
-The table is partitioned by a hash bucket of its key. An upsert touches only
-the buckets its rows fall in: the current rows of those buckets are read,
-rows whose key is being replaced are dropped, the new rows are added, and the
-buckets are rewritten with dynamic partition overwrite. The merged rows are
-shuffled by bucket, so each bucket folder is written by one task as one
-file, and checkpointed (to the shared checkpoint folder) before the write,
-so the job never reads files it is overwriting.
-
-Replacing rows by key is idempotent: when a micro-batch is replayed after a
-failure, the same rows replace themselves and the table ends the same.
+"""Tables with one row per key that streams keep current, for ``foreachBatch`` sinks.
+
+A micro-batch appends its changed rows, stamped with the time of writing, and
+the table is read as the newest row of each key. Nothing is ever rewritten or
+deleted: a small batch costs what its own rows cost, a replayed one adds the same
+rows again, and a stop at any point loses nothing. Now and then the newest rows
+are written together as a version, and reading starts from the last complete
+one.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
+WRITTEN = "written"
+BATCHES_PER_VERSION = 100
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The upserted table without its bucket column, or None when it does not exist yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return None
-
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds; nothing if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in store.listStatus(folder)] if store.exists(folder) else []
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Insert ``updates`` into the table at ``path``, replacing rows with equal keys."""
-    keys = list(keys)
-    new = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
-    if current is None:
-        merged = new
-    else:
-        touched = new.select(BUCKET).distinct()
-        current = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        replaced = new.select(*keys, BUCKET)
-        cond = [current[k].eqNullSafe(replaced[k]) for k in keys] + [current[BUCKET] == replaced[BUCKET]]
-        kept = current.join(replaced, cond, "left_anti")
-        merged = kept.unionByName(new)
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
 
-
-def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """``upsert`` for a ``foreachBatch`` micro-batch.
-
-    The upsert reads its input three times (touched buckets, replaced keys,
-    new rows). The micro-batch is checkpointed first, so the streaming plan
-    above it, stateful operators included, runs once per trigger instead of
-    once per read, and a lost executor is recovered from the checkpoint
-    rather than by re-running the stateful plan. Micro-batches without rows
-    (those Spark runs only to advance a watermark and evict state) leave the
-    table untouched.
-    """
-    staged = batch.checkpoint(eager=True)
-    if staged.isEmpty():
-        return
-    upsert(batch.sparkSession, staged, path, keys, buckets)
+def read_table(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """The newest row of each key, or None when nothing was written yet."""
+    if not any(x.startswith("part-") for x in _names(spark, f"{path}/changes")):
+        return None
+    rows = spark.read.parquet(f"{path}/changes")
+    versions = sorted(int(x) for x in _names(spark, f"{path}/versions") if "_SUCCESS" in _names(spark, f"{path}/versions/{x}"))
+    if versions:
+        rows = rows.where(F.col(WRITTEN) > versions[-1]).unionByName(spark.read.parquet(f"{path}/versions/{versions[-1]}"))
+    others = [c for c in rows.columns if c not in (*keys, WRITTEN)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), WRITTEN).alias("_row"), F.max(WRITTEN).alias(WRITTEN))
+    return newest.select(*keys, "_row.*", WRITTEN)
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
+    """Insert a micro-batch's rows, one for each key, in place of those with equal keys."""
+    now = time.time_ns() // 1_000
+    batch.withColumn(WRITTEN, F.lit(now)).write.mode("append").parquet(f"{path}/changes")
+    if batch_id % BATCHES_PER_VERSION == BATCHES_PER_VERSION - 1:
+        read_table(batch.sparkSession, path, keys).write.parquet(f"{path}/versions/{now}")

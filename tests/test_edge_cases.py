@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from podium.functions.formatting import with_thousands_separator
 from podium.functions.parsing import age_in_year, whole_number
 from podium.operators.aggregates import (
-    _top_k_per_group_by_slices,
     bottom_k,
     bottom_k_per_group,
     equal_width_histogram,
@@ -237,13 +236,11 @@ def test_top_k_per_group_matches_full_sort(spark):
     df = spark.createDataFrame(data, "g string, athlete string, medals long")
     order = [F.desc("medals"), F.asc("athlete")]
     got = {(r.g, r.pos): r.athlete for r in top_k_per_group(df, ["g"], 5, order, "athlete", buckets=7).collect()}
-    sliced = _top_k_per_group_by_slices(df, ["g"], 5, order, "athlete", "pos", 7)
     want = {}
     for g in ("g0", "g1", "g2"):
         ranked = sorted((x for x in data if x[0] == g), key=lambda x: (-x[2], x[1]))[:5]
         want.update({(g, i + 1): x[1] for i, x in enumerate(ranked)})
     assert got == want
-    assert {(r.g, r.pos): r.athlete for r in sliced.collect()} == want
 
 
 def test_tally_zero_when_absent(spark):

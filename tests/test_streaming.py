@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+from podium.streaming import upsert
 from podium.streaming.documents import deduplicated_documents, read_merged, run_docs_dedup_merge
 from podium.streaming.tally import AWARD_FEED_SCHEMA, medal_tally, read_tally, run_live_medal_tally
 
@@ -82,15 +83,24 @@ def test_docs_merge_upserts_and_ignores_repeats(spark, scratch):
     assert read_merged(spark, os.path.join(scratch, "missing")).count() == 0
 
 
-def test_copy_arriving_after_the_horizon_still_counts_once(spark, scratch):
+def test_awards_in_any_order_and_months_apart_all_count(spark, scratch):
     feed, table, state = (os.path.join(scratch, x) for x in ("feed", "tally", "state"))
     os.makedirs(feed)
-    _deliver(spark, feed, [award(1, "L", "Gold Medal", 0)], "d0")
-    run_live_medal_tally(spark, feed + "/*", table, state)
-    # The feed moves 40 days on, past the 30-day horizon; award 1 is no longer remembered by id.
-    _deliver(spark, feed, [award(8, "L", "Gold Medal", 40)], "d1")
-    run_live_medal_tally(spark, feed + "/*", table, state)
-    # A copy of award 1 arrives now: it is older than the watermark and is dropped.
-    _deliver(spark, feed, [award(1, "L", "Gold Medal", 0)], "d2")
-    got = {(r.country, r.medal_type): r.awards for r in run_live_medal_tally(spark, feed + "/*", table, state).collect()}
-    assert got == {("L", "Gold Medal"): 2}
+    days = [90, 45, 0, 90, 20]
+    for i, day in enumerate(days):
+        # The newest comes first; each award is delivered again with the next one.
+        _deliver(spark, feed, [award(d, "L", "Gold Medal", d) for d in days[max(0, i - 1) : i + 1]], f"d{i}")
+        got = [(r.country, r.awards) for r in run_live_medal_tally(spark, feed + "/*", table, state).collect()]
+        assert got == [("L", len(set(days[: i + 1])))]
+
+
+def test_replayed_batches_and_versions_keep_the_newest_row(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "BATCHES_PER_VERSION", 2)
+    path = os.path.join(scratch, "table")
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, n long")
+    for number, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("c", 1)], [("b", 5), (None, 7)]]):
+        upsert.upsert_batch(batch(*rows), number, path, ["k"])
+        upsert.upsert_batch(batch(*rows), number, path, ["k"])
+    # A version that was being written when its job stopped isn't read.
+    os.makedirs(os.path.join(path, "versions", "9" * 18))
+    assert {(r.k, r.n) for r in upsert.read_table(spark, path, ["k"]).collect()} == {("a", 2), ("b", 5), ("c", 1), (None, 7)}
