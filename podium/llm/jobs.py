@@ -66,7 +66,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of each document and its offending sentences, learned like the quality score."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.tables import keyed, stored, unkeyed
+from podium.llm.tables import keyed, stored, unpacked
 
 PLACE = ["doc", "line"]
 
@@ -107,4 +107,4 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     left = F.array_join(F.transform(stay, lambda i: F.get(F.col("lines"), i)), "\n")
     joined = rows.join(gone, "row", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n"))).withColumn("left", left)
     text = F.when(F.col("gone").isNull(), F.col("text")).when(F.col("left").rlike("\\S"), F.col("left")).otherwise("")
-    return unkeyed(joined, docs.columns, text=text, removed=F.coalesce("gone", F.array().cast("array<int>")))
+    return unpacked(joined, docs.columns, text=text, removed=F.coalesce("gone", F.array().cast("array<int>")))

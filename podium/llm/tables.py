@@ -46,17 +46,18 @@ def numbered(df: DataFrame, group: str, key: Column, order: list[Column], name:
     )
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` in a table of ``row``, a unique number, ``text``, and ``own``, which holds all other columns.
-
-    Operators then work by ``row`` where ids may be null or repeated, and their
-    column names can't clash with those of the caller.
-    """
+def packed(docs: DataFrame) -> DataFrame:
+    """``text``, and ``own``, which holds all other columns, so that no added column can clash with them."""
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), own.alias("own"), "text"), "documents")
+    return docs.select(own.alias("own"), "text")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``packed`` documents in a table that also has ``row``, a unique number, as ids may be null or repeated."""
+    return stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), "documents")
 
 
-def unkeyed(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+def unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
     """The original columns again, except that those named in ``changed`` are replaced or added."""
     own = {c: F.col("text") if c == "text" else F.col("own").getField(c) for c in columns} | changed
     return rows.select(*(value.alias(c) for c, value in own.items()))

@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.llm.labels import labelled_sample
 from podium.llm.tables import stored
 from podium.llm.words import Words, pieces, ranges, texts_of
 
 MARKS = re.compile(r"[\W_]+")
-RESULT = "doc_id long, score double, sentences array<struct<first_word:int,n_words:int,score:double>>"
+ADDED = "score double, sentences array<struct<first_word:int,n_words:int,score:double>>"
 
 
 def signs(word: str) -> set[str]:
@@ -158,12 +159,14 @@ def _fit(rows: list[tuple], numbers: dict[str, int], steps: int) -> SentenceMode
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, sentence_score: float = 0.5) -> DataFrame:
-    """``doc_id``, ``score`` and the offending ``sentences`` of every row.
+    """``docs`` with ``score`` and the offending ``sentences``, which replace columns of these names.
 
     A sentence is given by its first word and number of words, both counted
     between white space, if its own score is at least ``sentence_score``. A null
-    or empty text scores 0. Other columns don't matter.
+    or empty text scores 0. All rows and other columns are kept.
     """
+    docs = docs.withColumn("text", F.col("text").cast("string")).drop("score", "sentences")
+    schema = T.StructType(docs.schema.fields + T.StructType.fromDDL(ADDED).fields)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -174,6 +177,6 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, sentence_score: float
             for i in np.flatnonzero(own >= sentence_score):
                 bad[found.owner[i]].append({"first_word": int(found.first[i]), "n_words": int(found.length[i]), "score": float(own[i])})
             kind = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(-np.expm1(-noisy_or(odds, found.owner, batch.num_rows))), pa.array(bad, kind)], ["doc_id", "score", "sentences"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(-np.expm1(-noisy_or(odds, found.owner, batch.num_rows))), pa.array(bad, kind)], schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, RESULT)
+    return docs.mapInArrow(score, schema)
