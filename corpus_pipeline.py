@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from podium.llm import decontamination, lines, simhash, subwords, toxicity
 from podium.llm.jobs import tokenizer_file, training_labels
-from podium.llm.tables import keyed, stored, unkeyed
+from podium.llm.tables import keyed, packed, stored, unpacked
 from podium.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below 0.5, learned from the folder's labels."""
     model = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic"))
-    rows = keyed(docs)
-    toxic = toxicity.score_toxicity(rows.select(F.col("row").alias("doc_id"), "text"), model).where("score >= 0.5")
-    return unkeyed(rows.join(toxic.select(F.col("doc_id").alias("row")), "row", "left_anti"), docs.columns)
+    return unpacked(toxicity.score_toxicity(packed(docs), model).where("score < 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,14 +36,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows = keyed(docs)
     groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle=3, max_bits=2)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return unkeyed(rows.join(first, "row", "left_semi"), docs.columns)
+    return unpacked(rows.join(first, "row", "left_semi"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the folder's benchmark."""
-    rows = keyed(docs)
+    # Equal texts hold the same passages, so a hash of the text serves as the id.
+    rows = packed(docs).withColumn("row", F.xxhash64("text"))
     leaks = decontamination.benchmark_matches(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return unkeyed(rows.join(leaks.select(F.col("doc_id").alias("row")), "row", "left_anti"), docs.columns)
+    return unpacked(rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -49,11 +49,7 @@ def test_medalist_csv_round_trip(spark, scratch):
     df = spark.createDataFrame(AWKWARD, MEDALIST_SCHEMA).repartition(3)
     back = export_medalists_csv(spark, df, os.path.join(scratch, "out"))
     got = Counter(tuple(r) for r in back.collect())
-    want = Counter(AWKWARD)
-    # An empty string reads back as null from CSV.
-    want[("", 40, "Female", "Judo", "Bronze", "Land", 2)] -= 1
-    want[(None, 40, "Female", "Judo", "Bronze", "Land", 2)] += 1
-    assert got == +want
+    assert got == Counter(AWKWARD)
 
 
 def test_roster_csv_declared_schema_binds_by_position(spark, scratch):
