@@ -9,6 +9,8 @@ told apart without a schema and without Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,15 +125,14 @@ def _integral_number(key: str) -> Column:
     )
 
 
-def document_fields(docs: DataFrame) -> DataFrame:
-    """One typed row per document (doc_id, collection and the seven fields).
+def document_fields(docs: DataFrame, keep: Sequence[str] = ("doc_id", "collection")) -> DataFrame:
+    """One typed row per document: the columns of ``keep`` and the seven fields.
 
     A body that is not a JSON object gives nulls; missing keys give null and
     extra keys are ignored. Key names match after JSON unescaping.
     """
     return with_parsed_body(docs).select(
-        "doc_id",
-        "collection",
+        *keep,
         _string("Atleta").alias("athlete"),
         _integer_or_integer_text("Idade").alias("age"),
         _string("Gênero").alias("gender"),
@@ -313,8 +314,8 @@ def _js(k: str) -> str:
     return _S.format(k=k)
 
 
-SCANNED_COLLECTION_SQL = f"""
-SELECT doc_id,
+SCANNED_DOCUMENTS_SQL = f"""
+SELECT doc_id, collection,
   CASE WHEN json_type(body) = 'OBJECT' THEN {_js("Atleta")} END AS athlete,
   CASE WHEN {_jt("Idade")} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({_js("Idade")} AS INTEGER)
        WHEN {_jt("Idade")} = 'VARCHAR' AND regexp_full_match({_js("Idade")}, '[+-]?[0-9]+')
@@ -327,9 +328,11 @@ SELECT doc_id,
        WHEN {_jt("População_Total")} = 'DOUBLE'
             AND TRY_CAST({_js("População_Total")} AS DOUBLE) = floor(TRY_CAST({_js("População_Total")} AS DOUBLE))
        THEN TRY_CAST(TRY_CAST({_js("População_Total")} AS DOUBLE) AS BIGINT) END AS population
-FROM medalist_docs WHERE collection = 'olympic_medalists'
+FROM medalist_docs
 """
 
+SCANNED_COLLECTION_SQL = f"SELECT * EXCLUDE (collection) FROM ({SCANNED_DOCUMENTS_SQL}) WHERE collection = 'olympic_medalists'"
+
 DUPLICATE_DOCS_SQL = """
 SELECT collection, body, count(*) AS copies, min(loaded_at) AS first_loaded_at,
        list_sort(list(doc_id)) AS doc_ids

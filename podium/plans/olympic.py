@@ -167,6 +167,16 @@ def medal_events_by_gender(medals: DataFrame) -> DataFrame:
     return medals.groupBy("discipline", "event", "athlete_sex").agg(F.count_distinct("award_id").alias("awards"))
 
 
+def event_podiums(medals: DataFrame) -> DataFrame:
+    """The countries that took gold, silver and bronze in each event, in alphabetical order.
+
+    A set of countries is kept per event and medal while rows are combined on the map
+    side, so team medals and repeated rows never travel. Without a medal of a type the list is empty.
+    """
+    countries = lambda medal_type: F.array_sort(F.collect_set(F.when(F.col("medal_type") == medal_type, F.col("country"))))
+    return medals.groupBy("discipline", "event").agg(*(countries(t).alias(name) for t, name in zip(MEDAL_TYPES, ("gold", "silver", "bronze"))))
+
+
 def athlete_ages(athletes: DataFrame, age_year: int = AGE_YEAR) -> DataFrame:
     """Age in ``age_year`` of every roster row, from the year its birth date starts with."""
     return athletes.select("athlete_id", "name", "birth_date", age_in_year("birth_date", age_year).alias("age"))
@@ -337,6 +347,10 @@ def run_medal_events_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return medal_events_by_gender(GamesTables(spark, folder).medals)
 
 
+def run_event_podiums(spark: SparkSession, folder: str) -> DataFrame:
+    return event_podiums(GamesTables(spark, folder).medals)
+
+
 def run_athlete_country_medals(spark: SparkSession, folder: str) -> DataFrame:
     t = GamesTables(spark, folder)
     return athlete_country_medals(t.athletes, t.medals)
@@ -459,6 +473,14 @@ MEDAL_EVENTS_BY_GENDER_SQL = """
 SELECT discipline, event, athlete_sex, count(DISTINCT award_id) AS awards FROM medals GROUP BY ALL
 """
 
+EVENT_PODIUMS_SQL = """
+SELECT discipline, event,
+  coalesce(list_sort(list(DISTINCT country) FILTER (WHERE medal_type = 'Gold Medal')), []) AS gold,
+  coalesce(list_sort(list(DISTINCT country) FILTER (WHERE medal_type = 'Silver Medal')), []) AS silver,
+  coalesce(list_sort(list(DISTINCT country) FILTER (WHERE medal_type = 'Bronze Medal')), []) AS bronze
+FROM medals GROUP BY discipline, event
+"""
+
 ATHLETE_AGES_SQL = f"""
 SELECT athlete_id, name, birth_date, {_AGE_SQL.format(d="birth_date")} AS age FROM athletes
 """

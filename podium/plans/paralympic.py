@@ -85,25 +85,34 @@ def rank_label_conflicts(results: DataFrame) -> DataFrame:
     )
 
 
-def paralympic_medalists(records: DataFrame, results: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row per medal-winning placing, with age, gender, sport, team and population.
+def medal_placings(records: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per placing that won a medal, with its record's fields.
 
     Exact repeated records count once (records sharing an entry_id are
     copies). Every rank element that reads as a whole number is a placing;
     its medal is the majority label of that place on the sheet, and only
-    Gold, Silver and Bronze placings are kept. Rows with a null among the
-    seven output columns are dropped; identical output rows stay.
+    Gold, Silver and Bronze placings are kept.
     """
     labels = rank_medal_resolved(results).select("place", F.col("label").alias("medal"))
     labels = labels.where(F.col("medal").isin(*MEDAL_CLASSES))
     recs = records.select("entry_id", "age", "name", "sex", "sport", "team", "rank").distinct()
     placings = (
-        recs.select("age", "name", "sex", "sport", "team", F.explode("rank").alias("_elem"))
+        recs.select("entry_id", "age", "name", "sex", "sport", "team", F.explode("rank").alias("_elem"))
         .withColumn("place", whole_number("_elem"))
         .where(F.col("place").isNotNull())
         .drop("_elem")
     )
-    labelled = placings.join(labels, "place").join(dimension, placings["team"] == dimension["country"])
+    return placings.join(labels, "place")
+
+
+def paralympic_medalists(records: DataFrame, results: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row per medal-winning placing, with age, gender, sport, team and population.
+
+    Rows with a null among the seven output columns are dropped; identical
+    output rows stay.
+    """
+    won = medal_placings(records, results)
+    labelled = won.join(dimension, won["team"] == dimension["country"])
     out = labelled.select(
         F.col("name").alias("athlete"),
         whole_number("age").alias("age"),
@@ -393,16 +402,19 @@ o AS (SELECT *, row_number() OVER (PARTITION BY place ORDER BY n DESC, label ASC
 SELECT place, label, n::BIGINT AS support, total::BIGINT AS rows FROM o WHERE rn = 1
 """
 
+MEDAL_PLACINGS_SQL = f"""
+WITH lab AS (SELECT place, label AS medal FROM ({RESOLVED_RANK_MEDALS_SQL}) WHERE label IN ('Gold', 'Silver', 'Bronze')),
+recs AS (SELECT DISTINCT * FROM para_athletes),
+pl AS (SELECT entry_id, name, age, sex, sport, team, unnest(rank) AS elem FROM recs)
+SELECT pl.entry_id, pl.name, {_PLACE_SQL.format(c="pl.age")} AS age, pl.sex, pl.sport, lab.medal, pl.team
+FROM pl JOIN lab ON lab.place = {_PLACE_SQL.format(c="pl.elem")}
+"""
+
 PARALYMPIC_MEDALISTS_SQL = f"""
 WITH dim AS ({POPULATION_DIMENSION_SQL}),
-lab AS (SELECT place, label AS medal FROM ({RESOLVED_RANK_MEDALS_SQL}) WHERE label IN ('Gold', 'Silver', 'Bronze')),
-recs AS (SELECT DISTINCT * FROM para_athletes),
-pl AS (SELECT name, age, sex, sport, team, unnest(rank) AS elem FROM recs),
 rows AS (
-  SELECT pl.name AS athlete, {_PLACE_SQL.format(c="pl.age")} AS age, pl.sex AS gender,
-         pl.sport AS discipline, lab.medal, pl.team AS country, dim.population
-  FROM pl JOIN lab ON lab.place = {_PLACE_SQL.format(c="pl.elem")}
-  JOIN dim ON dim.country = pl.team)
+  SELECT p.name AS athlete, p.age, p.sex AS gender, p.sport AS discipline, p.medal, p.team AS country, dim.population
+  FROM ({MEDAL_PLACINGS_SQL}) p JOIN dim ON dim.country = p.team)
 SELECT * FROM rows
 WHERE athlete IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL AND discipline IS NOT NULL
   AND medal IS NOT NULL AND country IS NOT NULL AND population IS NOT NULL
