@@ -25,22 +25,6 @@ from podium.tables import GamesTables
 # Census year whose population is attached to the medalist tables.
 POPULATION_YEAR = 2018
 
-# World and the regional and income groups of the population file; they are
-# not countries and are left out of country-only views.
-AGGREGATE_NAMES = (
-    "Northern Reach", "Northern Arc", "Northern Basin", "Northern Coast", "Northern Plateau",
-    "Southern Reach", "Southern Arc", "Southern Basin", "Southern Coast", "Southern Plateau",
-    "Eastern Reach", "Eastern Arc", "Eastern Basin", "Eastern Coast", "Eastern Plateau",
-    "Western Reach", "Western Arc", "Western Basin", "Western Coast", "Western Plateau",
-    "Central Reach", "Central Arc", "Central Basin", "Central Coast", "Central Plateau",
-    "Outer Reach", "Outer Arc", "Outer Basin", "Outer Coast", "Outer Plateau",
-    "Inner Reach", "Inner Arc", "Inner Basin", "Inner Coast", "Inner Plateau",
-    "Upper Reach", "Upper Arc", "Upper Basin", "Upper Coast", "Upper Plateau",
-    "High income", "Low income", "Middle income", "Small states",
-    "Fragile & conflict affected situations (excluding high income)",
-    "World",
-)
-
 
 def population_in_year(population: DataFrame, year: int = POPULATION_YEAR) -> DataFrame:
     """Population rows of one year (the filter reaches the Parquet scan)."""
@@ -130,7 +114,11 @@ def alias_audit(
 def countries_only(
     population: DataFrame, aggregate_names: Iterable[str], year: int = POPULATION_YEAR
 ) -> DataFrame:
-    """Population rows of ``year`` whose name is not an aggregate (exact text)."""
+    """Population rows of ``year`` whose name is none of ``aggregate_names`` (exact text).
+
+    Population files mix in World and regional and income groups, under names of
+    their own, so the caller says which names are no countries.
+    """
     names = list(aggregate_names)
     rows = population_in_year(population, year)
     return rows.where(~F.col("country_name").isin(names)).select("country_name", "country_code", "value")
@@ -255,10 +243,6 @@ def run_alias_audit(spark: SparkSession, folder: str) -> DataFrame:
     return alias_audit(t.country_aliases, t.population, t.medals, t.para_athletes)
 
 
-def run_population_countries_only(spark: SparkSession, folder: str) -> DataFrame:
-    return countries_only(GamesTables(spark, folder).population, AGGREGATE_NAMES)
-
-
 def run_population_summary(spark: SparkSession, folder: str) -> DataFrame:
     return population_summary(GamesTables(spark, folder).population)
 
@@ -318,13 +302,6 @@ SELECT variant, canonical,
 FROM pairs
 """
 
-AGGREGATE_NAMES_SQL_LIST = ", ".join("'" + n.replace("'", "''") + "'" for n in AGGREGATE_NAMES)
-
-COUNTRIES_ONLY_POPULATION_SQL = f"""
-SELECT country_name, country_code, value FROM population
-WHERE year = 2018 AND country_name NOT IN ({AGGREGATE_NAMES_SQL_LIST})
-"""
-
 POPULATION_SUMMARY_SQL = """
 SELECT count(*) AS n, avg(value::DOUBLE) AS mean, stddev_samp(value::DOUBLE) AS std,
        min(value)::DOUBLE AS min,

@@ -98,6 +98,12 @@ def test_extra_rows_only_for_missing_countries_and_larger_value_wins(spark):
     assert rows(dim) == Counter({("Land", 30): 1, ("Other", 7): 1, ("New", 3): 1})
 
 
+def test_only_named_aggregates_are_left_out(spark):
+    rows = table(spark, "population", [pop("World", 9), pop("World ", 8), pop("A", 1), pop("A", 2, year=2017)])
+    assert {(r.country_name, r.value) for r in population.countries_only(rows, ["World", "absent"]).collect()} == {("World ", 8), ("A", 1)}
+    assert population.countries_only(rows, []).count() == 3
+
+
 def test_population_beyond_32_bits(spark):
     big = 7_500_000_000
     athletes = table(spark, "athletes", [athlete(1, "A", "World")])
