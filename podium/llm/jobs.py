@@ -119,5 +119,5 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of lines that occurred before, and the numbers of the lines deleted."""
+    """Each document's text without passages that occurred before, and where these were."""
     return lines.drop_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -1,4 +1,4 @@
-"""Deletes runs of lines that occurred before, in the same or another document.
+"""Deletes passages that occurred before, in the same or another document.
 
 Each document is a sequence of line numbers. Prefix doubling ranks the suffixes of
 all sequences by their first 1, 2, 4, ... lines, which gives their order in the
@@ -6,32 +6,76 @@ suffix array. Suffixes with the same first lines form an interval of it; an
 interval whose common prefix is long enough is a repeated run, of which the first
 copy stays.
 
+A line of prose may be a whole paragraph, and a passage may be pasted into the middle
+of one. So long lines are cut into shorter ones, of nine words on average, at words
+whose hash is the least among their neighbours. A passage is then cut alike wherever
+it stands, but for the few words at its ends.
+
 Only lines that occur twice can be part of such a run, so all others are left out
 from the start, and so are stretches of repeated lines that are too short.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.tables import keyed, stored, unpacked
+from podium.llm.words import Words, pieces, ranges, texts_of
 
 PLACE = ["doc", "line"]
+NEIGHBOURS = 4
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines in stretches of ``min_words`` words or more that all occur at least twice.
+def short_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The text, first word, number of words and hash of each line that isn't blank, long ones cut.
 
-    ``line`` counts lines that aren't blank; ``at`` counts all. ``rank`` orders them
-    by the line's hash. ``span`` is the number of lines, from this one on, that hold
-    ``min_words`` words; null if the stretch ends before.
+    Words are counted within the text, between white space.
     """
-    filled = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("x"))), lambda s: F.trim(s["x"]) != "")
-    lines = docs.select("doc", "doc_id", F.posexplode(filled).alias("line", "s")).select(
-        "doc", "doc_id", "line", "s.at", F.xxhash64("s.x").alias("rank"), F.size(F.split(F.trim("s.x"), "\\s+")).alias("words")
-    )
-    lines = stored(lines, "lines")
+    from xxhash import xxh64_intdigest
+
+    split = pc.split_pattern(texts, "\n")
+    words = Words(split.values)
+    hashes = np.fromiter(map(xxh64_intdigest, words.table), np.uint64, len(words.table))[words.codes]
+    line = np.repeat(np.arange(len(words.counts)), words.counts)
+    last = np.ones(len(line), bool)
+    for n in range(1, NEIGHBOURS + 1):
+        apart, less = line[n:] != line[:-n], hashes[:-n] < hashes[n:]
+        last[:-n] &= apart | less
+        last[n:] &= apart | (hashes[n:] < hashes[:-n])
+    last[:-1] |= line[1:] != line[:-1]
+    last[-1:] = True
+    first = np.flatnonzero(np.concatenate([[True], last[:-1]])[: len(last)])
+    length = np.diff(np.append(first, len(line)))
+    powers = np.multiply.accumulate(np.full(length.max(initial=1), STEP))
+    total = np.add.reduceat(hashes * powers[ranges(np.zeros_like(length), length)], first) if len(first) else hashes
+    starts = words.starts[split.offsets.to_numpy()]
+    text = np.searchsorted(starts, first, side="right") - 1
+    return text, first - starts[text], length, (total ^ (total >> np.uint64(31))) * STEP
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc``, ``line`` (its number), ``at`` (its first word), ``words`` and ``rank``, which orders lines by their hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            text, at, length, hashes = short_lines(texts_of(batch))
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            columns = [batch["doc"].take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (number, at, length)), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "at", "words", "rank"])
+
+    return docs.select("doc", F.col("text").cast("string")).mapInArrow(cut, "doc long, line int, at int, words int, rank long")
+
+
+def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Lines in stretches of ``min_words`` words or more that all occur at least twice."""
+    lines = stored(_lines(docs), "lines")
     twice = lines.groupBy("rank").count().where("count > 1").select("rank")
     order = Window.partitionBy("doc").orderBy("line")
     stretch = lines.join(twice, "rank").withColumn("stretch", F.col("line") - F.row_number().over(order))
@@ -41,13 +85,16 @@ def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _spans(lines: DataFrame, min_words: int) -> DataFrame:
-    """Add ``span``: since a line has a word at least, it ends within ``min_words`` lines."""
+    """Add ``span``, the number of lines, from this one on, that hold ``min_words`` words; null if the stretch ends before.
+
+    Since a line has a word at least, it ends within ``min_words`` lines.
+    """
     ahead = Window.partitionBy("doc", "stretch").orderBy("line").rowsBetween(0, min_words - 1)
     goal = F.col("upto") - F.col("words") + min_words
     sums = F.collect_list("upto").over(ahead)
     span = F.size(F.filter(F.col("sums"), lambda x: x < F.col("goal"))) + 1
     spans = lines.withColumn("sums", sums).withColumn("goal", goal).withColumn("span", span)
-    return spans.withColumn("span", F.when(F.col("all") - F.col("upto") + F.col("words") >= min_words, F.col("span"))).select("doc", "doc_id", "line", "at", "rank", "span")
+    return spans.withColumn("span", F.when(F.col("all") - F.col("upto") + F.col("words") >= min_words, F.col("span"))).select("doc", "line", "at", "words", "rank", "span")
 
 
 def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
@@ -60,13 +107,14 @@ def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
     return pairs.join(counts.drop("count"), ["rank", "next"]).withColumn("rank", better).drop("next", "more")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Lines of later copies: ``doc`` and ``at``, the line's number in the text from 0.
+def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
+    """Lines of later copies: ``doc``, ``at`` (the first word, from 0) and ``words``, their number.
 
     ``docs`` has ``doc`` (unique), ``doc_id`` and ``text``. The first copy is that
     in the smallest ``doc_id``, then ``doc``, then line.
     """
-    lines = stored(_spans(_repeated_lines(docs, min_words), min_words), "repeated-lines")
+    lines = _spans(_repeated_lines(docs, min_words), min_words)
+    lines = stored(lines.join(docs.select("doc", "doc_id"), "doc"), "repeated-lines")
     longest = lines.agg(F.max("span")).first()[0] or 0
     # A rank is a line and the number of smaller suffixes that begin with it.
     ranked = lines.withColumn("rank", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")))
@@ -81,7 +129,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             ranked = stored(_doubled(ranked, reach), "ranked-suffixes")
         reach *= 2
     if found is None:
-        return lines.select("doc", "at").limit(0)
+        return lines.select("doc", "at", "words").limit(0)
     found = stored(found, "suffix-intervals")
     interval = ["span", "rank", "last"]
     first = found.groupBy(*interval).agg(F.min(F.struct("doc_id", "doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -89,22 +137,27 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # A copy that overlaps the first one begins where that ends.
     begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("line", F.col("first.line") + F.col("span"))).otherwise(F.col("line"))
     gone = copies.select("doc", F.explode(F.sequence(begin, F.greatest(begin, F.col("line") + F.col("span") - 1))).alias("line"), (F.col("line") + F.col("span")).alias("stop"))
-    return gone.where("line < stop").select(*PLACE).distinct().join(lines.select("doc", "line", "at"), PLACE).select("doc", "at")
+    return gone.where("line < stop").select(*PLACE).distinct().join(lines.select("doc", "line", "at", "words"), PLACE).select("doc", "at", "words")
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """``docs`` without later copies of runs of lines that hold ``min_words`` words or more.
 
-    Adds ``removed``, the numbers of the deleted lines from 0 (a column of that name is
-    replaced), and keeps all rows and other columns, but ``text`` is shorter; it is empty if only white space is left of it.
-    Lines are equal if all their characters are; blank ones neither count nor
-    break a run. Null texts stay null. Of repeated rows, the text stays in one.
+    A passage pasted into other text holds some 20 words less in whole lines than it has,
+    so 30 find those of 50 words. Adds ``removed``, the deleted lines by first word and number of words, counted
+    between white space (a column of that name is replaced), and keeps all rows and other columns, but ``text`` is
+    shorter; it is empty if only white space is left of it. White space doesn't tell lines apart; blank lines neither count
+    nor break a run. Null texts stay null. Of repeated rows, the text stays in one.
     """
     rows = keyed(docs)
     runs = repeated_runs(rows.select(F.col("row").alias("doc"), F.col("own.doc_id").alias("doc_id"), "text"), min_words)
-    gone = runs.groupBy(F.col("doc").alias("row")).agg(F.sort_array(F.collect_set("at")).alias("gone"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    left = F.array_join(F.transform(stay, lambda i: F.get(F.col("lines"), i)), "\n")
-    joined = rows.join(gone, "row", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n"))).withColumn("left", left)
+    spans = F.sort_array(F.collect_list(F.struct(F.col("at").alias("first_word"), F.col("words").alias("n_words"))))
+    joined = rows.join(runs.groupBy(F.col("doc").alias("row")).agg(spans.alias("gone")), "row", "left")
+    # Each word with the white space after it.
+    words = F.when(F.col("gone").isNotNull(), F.split(F.regexp_replace("text", "^\\s+", ""), "(?<=\\s)(?=\\S)"))
+    gone = F.flatten(F.transform("gone", lambda s: F.sequence(s["first_word"], s["first_word"] + s["n_words"] - 1)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), gone)
+    left = F.array_join(F.transform(stay, lambda i: F.get(F.col("words"), i)), "")
+    joined = joined.withColumn("words", words).withColumn("left", left)
     text = F.when(F.col("gone").isNull(), F.col("text")).when(F.col("left").rlike("\\S"), F.col("left")).otherwise("")
-    return unpacked(joined, docs.columns, text=text, removed=F.coalesce("gone", F.array().cast("array<int>")))
+    return unpacked(joined, docs.columns, text=text, removed=F.coalesce("gone", F.array().cast("array<struct<first_word:int,n_words:int>>")))

@@ -182,10 +182,21 @@ def test_near_duplicates_by_brute_force(spark, docs, empty):
 def test_later_copies_of_passages_go(spark, docs, empty):
     passage = "\n".join(f"line {i} " + "of words " * 8 for i in range(4))
     rows = [(1, f"first\n{passage}\nend"), (2, passage), (3, f"{passage[:150]}\nnew\n\n{passage}"), (4, "short line\nend"), (5, passage + "\n" + passage)]
+    # A made-up passage pasted into the middle of lines, and one too short to go.
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randint(0, 10**6)}" for _ in range(n))
+    pasted, short = words(80), words(20)
+    rows += [(i, f"  {words(30)} {pasted} {words(30)}\n{words(9)} {short}  {words(40)} ") for i in (6, 7, 8)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.removed) for r in lines.drop_repeated_runs(texts).collect()}
-    assert found[1] == (rows[0][1], []) and found[2] == ("", [0, 1, 2, 3]) and found[4] == (rows[3][1], [])
+    assert found[1] == (rows[0][1], []) and found[2][0] == "" and sum(x.n_words for x in found[2][1]) == 72 and found[4] == (rows[3][1], [])
     assert "line 3" not in found[3][0] and "new" in found[3][0] and found[5][0] == ""
+    assert found[6] == (rows[5][1], [])
+    for i in (7, 8):
+        gone = {k for x in found[i][1] for k in range(x.first_word, x.first_word + x.n_words)}
+        every = rows[i - 1][1].split()
+        assert 50 <= len(gone) <= 80 and gone <= set(range(30, 110)) and found[i][0].split() == [w for k, w in enumerate(every) if k not in gone]
+        assert short in found[i][0] and found[i][0].endswith(rows[i - 1][1].split("\n")[1])
     kept = lines.drop_repeated_runs(docs)
     assert kept.columns == docs.columns
     assert Counter((r.doc_id, r.text, r.row) for r in kept.collect()) == Counter((r.doc_id, r.text, r.row) for r in docs.collect())
