@@ -74,27 +74,23 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines in stretches of ``min_words`` words or more that all occur at least twice."""
+    """Lines in stretches of ``min_words`` words or more that all occur at least twice.
+
+    ``span`` is the number of lines, from this one on, that hold ``min_words`` words; null if
+    the stretch ends before. ``depth`` is the largest power of two that a span over this line reaches.
+    """
     lines = stored(_lines(docs), "lines")
     twice = lines.groupBy("rank").count().where("count > 1").select("rank")
     order = Window.partitionBy("doc").orderBy("line")
     stretch = lines.join(twice, "rank").withColumn("stretch", F.col("line") - F.row_number().over(order))
     own = Window.partitionBy("doc", "stretch")
-    upto = F.sum("words").over(own.orderBy("line"))
-    return stretch.withColumn("all", F.sum("words").over(own)).where(F.col("all") >= min_words).withColumn("upto", upto)
-
-
-def _spans(lines: DataFrame, min_words: int) -> DataFrame:
-    """Add ``span``, the number of lines, from this one on, that hold ``min_words`` words; null if the stretch ends before.
-
-    Since a line has a word at least, it ends within ``min_words`` lines.
-    """
-    ahead = Window.partitionBy("doc", "stretch").orderBy("line").rowsBetween(0, min_words - 1)
-    goal = F.col("upto") - F.col("words") + min_words
-    sums = F.collect_list("upto").over(ahead)
-    span = F.size(F.filter(F.col("sums"), lambda x: x < F.col("goal"))) + 1
-    spans = lines.withColumn("sums", sums).withColumn("goal", goal).withColumn("span", span)
-    return spans.withColumn("span", F.when(F.col("all") - F.col("upto") + F.col("words") >= min_words, F.col("span"))).select("doc", "line", "at", "words", "rank", "span")
+    before = F.sum("words").over(own.orderBy("line")) - F.col("words")
+    long = stretch.withColumn("all", F.sum("words").over(own)).where(F.col("all") >= min_words).withColumn("before", before)
+    span = F.count("*").over(own.orderBy("before").rangeBetween(0, min_words - 1))
+    spans = long.withColumn("span", span).withColumn("span", F.when(F.col("all") - F.col("before") >= min_words, F.col("span")).cast("int"))
+    reached = lambda n: F.max(F.when(F.col("span") >= n, F.col("line") + F.col("span"))).over(order) > F.col("line")
+    depth = F.greatest(F.lit(0), *(F.when(reached(1 << i), 1 << i) for i in range(min_words.bit_length())))
+    return spans.withColumn("depth", depth).where("depth > 0").select("doc", "line", "at", "words", "rank", "span", "depth")
 
 
 def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
@@ -113,31 +109,33 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     ``docs`` has ``doc`` (unique), ``doc_id`` and ``text``. The first copy is that
     in the smallest ``doc_id``, then ``doc``, then line.
     """
-    lines = _spans(_repeated_lines(docs, min_words), min_words)
-    lines = stored(lines.join(docs.select("doc", "doc_id"), "doc"), "repeated-lines")
+    lines = stored(_repeated_lines(docs, min_words).join(docs.select("doc", "doc_id"), "doc"), "repeated-lines")
     longest = lines.agg(F.max("span")).first()[0] or 0
     # A rank is a line and the number of smaller suffixes that begin with it.
-    ranked = lines.withColumn("rank", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")))
+    ranked = lines.select("doc", "doc_id", "line", "span", "depth", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")).alias("rank"))
     reach, found = 1, None
     while reach <= longest:
         # A span of up to twice the reach is covered by two ranks that may overlap.
         last = ranked.select("doc", F.col("line").alias("end"), F.col("rank").alias("last"))
         own = ranked.where(F.col("span").between(reach, 2 * reach - 1)).withColumn("end", F.col("line") + F.col("span") - reach)
-        own = own.join(last, ["doc", "end"]).select("doc", "doc_id", "line", "span", "rank", "last")
+        own = own.join(last, ["doc", "end"])
+        own = own.select("doc", "doc_id", "line", "span", F.col("rank.line").alias("opening"), F.xxhash64("span", "rank.before", "last").alias("rest"))
         found = own if found is None else found.unionByName(own)
         if 2 * reach <= longest:
-            ranked = stored(_doubled(ranked, reach), "ranked-suffixes")
+            # Only lines under longer spans need longer ranks.
+            ranked = stored(_doubled(ranked.where(F.col("depth") >= 2 * reach), reach), "ranked-suffixes")
         reach *= 2
     if found is None:
         return lines.select("doc", "at", "words").limit(0)
     found = stored(found, "suffix-intervals")
-    interval = ["span", "rank", "last"]
+    interval = ["opening", "rest"]
     first = found.groupBy(*interval).agg(F.min(F.struct("doc_id", "doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = found.join(first, interval).where(F.struct("doc_id", "doc", "line") > F.col("first"))
     # A copy that overlaps the first one begins where that ends.
     begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("line", F.col("first.line") + F.col("span"))).otherwise(F.col("line"))
-    gone = copies.select("doc", F.explode(F.sequence(begin, F.greatest(begin, F.col("line") + F.col("span") - 1))).alias("line"), (F.col("line") + F.col("span")).alias("stop"))
-    return gone.where("line < stop").select(*PLACE).distinct().join(lines.select("doc", "line", "at", "words"), PLACE).select("doc", "at", "words")
+    gone = copies.select("doc", begin.alias("line"), (F.col("line") + F.col("span")).alias("stop")).where("line < stop").groupBy(*PLACE).agg(F.max("stop").alias("stop"))
+    stop = F.max("stop").over(Window.partitionBy("doc").orderBy("line"))
+    return lines.select("doc", "line", "at", "words").join(gone, PLACE, "left").withColumn("stop", stop).where("line < stop").select("doc", "at", "words")
 
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
