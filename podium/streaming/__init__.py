@@ -3,8 +3,8 @@
 Both jobs read a folder that receives new Parquet files, keep their running
 state in Spark's state store (checkpointed, so a restart resumes exactly
 where the last committed micro-batch ended), and upsert the changed rows into
-a Parquet table after each micro-batch. The memory of ids already seen is
-bounded by a watermark on the feed's time column; the aggregation state is
-keyed by the output's own keys. For large state, configure
+a Parquet table after each micro-batch. Every id already seen is remembered, so
+nothing is dropped for being late; the aggregation state is keyed by the
+output's own keys. For large state, configure
 ``spark.sql.streaming.stateStore.providerClass`` with the RocksDB provider.
 """
