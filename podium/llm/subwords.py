@@ -22,7 +22,7 @@ from podium.llm.words import WordTable, by_position, pieces, ranges, texts_of
 
 MARK = "\u2581"
 # A word with all markers before it; the last one also takes those at the end of the text.
-MARKED = re.compile(f"[ {MARK}]+[^ {MARK}]+(?:[ {MARK}]+$)?|[ {MARK}]+$")
+MARKED = re.compile(rf"[ {MARK}]+[^ {MARK}]+(?:[ {MARK}]+\Z)?|[ {MARK}]+\Z")
 
 
 class MarkedWords:
