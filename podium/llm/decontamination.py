@@ -1,13 +1,14 @@
 """Finds passages of a benchmark in documents.
 
 For each benchmark item, a document is read through windows of as many words as the
-item has. A window's SimHash is looked up by its eight blocks of eight bits: if it
-is within 23 bits of an item's, one block differs by two bits at most. What is
-found is then compared exactly, by the weighted Jaccard similarity of shingles,
-a shingle's weight being its number of occurrences.
+item has; a shorter document is one window as a whole. A window's SimHash is looked
+up by its eight blocks of eight bits: if it is within 23 bits of an item's, one block
+differs by two bits at most. What is found is then compared exactly, by the weighted
+Jaccard similarity of shingles, a shingle's weight being its number of occurrences.
 
 At a similarity of 0.8, SimHashes of a few dozen shingles differ by ten bits on
-average and practically never by over 23. Windows without the least number of the
+average and practically never by over 23; a document of four shingles differs so much
+from a similar item of five once in 4,000 times. Windows without the least number of the
 items' shingles that such a similarity takes are passed over beforehand.
 """
 
@@ -78,12 +79,14 @@ class Items:
     def search(self, own: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
         """Item, first word and similarity of the windows of a document's shingles that match."""
         n = len(self.shingles[0])
-        if len(own) < n:
+        size = min(n, len(own))
+        # Even if all of a shorter document is in the item, the rest of the item counts against it.
+        if size < max(1, least * n - 1e-9):
             return
         known = np.concatenate([[0], np.cumsum(np.isin(own, self.known))])
-        starts = np.flatnonzero(known[n:] - known[:-n] >= 2 * least * n / (1 + least) - 1e-9)
+        starts = np.flatnonzero(known[size:] - known[:-size] >= least * (n + size) / (1 + least) - 1e-9)
         for i in range(0, len(starts), 1_000):
-            windows = own[starts[i : i + 1_000, None] + np.arange(n)]
+            windows = own[starts[i : i + 1_000, None] + np.arange(size)]
             prints = simhash(windows)
             found = np.logical_or.reduce([self.near[b][prints[:, b]] for b in range(8)])
             for w, item in np.argwhere(found):
@@ -119,7 +122,7 @@ def _contained(docs: DataFrame, rows: list, shingle: int, least: float) -> DataF
                         if k == size:
                             for item, at, s in items.search(own, least):
                                 best[length, item] = max(best.get((length, item), (0, 0)), (s, -at))
-                    found += [(int(i), groups[size, n].ids[item], -at, n, s) for (n, item), (s, at) in best.items()]
+                    found += [(int(i), groups[size, n].ids[item], -at, min(n, len(own) + size - 1), s) for (n, item), (s, at) in best.items()]
             columns = list(zip(*found, strict=True)) if found else [[]] * 5
             ids = batch["doc_id"].take(pa.array(columns[0], pa.int64()))
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.float64()]
@@ -133,7 +136,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, l
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Words are compared by their letters and digits, in lower case; ``first_word`` counts
-    such words from 0. Items shorter than ``shingle`` words match only as a
+    such words from 0, and ``n_words`` is the window's length: the item's, or that of a
+    shorter document. Items shorter than ``shingle`` words match only as a
     whole; null texts and those without words never match. A larger benchmark is
     searched for ``at_once`` items at a time.
     """

@@ -147,6 +147,11 @@ def test_benchmark_passages_are_found(spark, docs, empty):
         # The last word of item 3 was changed, so the window before is as much like it.
         assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 50), (1, 1, 50), (2, 3, 49), (4, 4, 50)}
         assert all(r.similarity == 1 or r.doc_id == 2 and 0.9 < r.similarity < 1 for r in found)
+    # Documents shorter than item 3: without its last word, without its first six, and too little of it.
+    short = [items[3][:-1], items[3][6:], items[3][:45]]
+    texts = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(short)], "doc_id long, text string")
+    found = decontamination.benchmark_matches(texts, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words, round(r.similarity * 56)) for r in found} == {(0, 3, 0, 59, 55), (1, 3, 0, 54, 50)}
     assert decontamination.benchmark_matches(docs, benchmark).count() == 0
     assert decontamination.benchmark_matches(empty, benchmark.limit(0)).count() == 0
 
