@@ -71,8 +71,10 @@ class WordEncoder:
     def _parts(self, word: str) -> tuple[str, str]:
         """A word of letters in lower case, and the punctuation after it, which is a token of its own."""
         stem = word.rstrip(".,;:!?")
-        if self.lower and stem.isalpha() and "Σ" not in stem:
-            return stem.lower(), word[len(stem) :]
+        small = stem.lower()
+        # A dotted capital I becomes an i and a combining dot, which forms one token with punctuation after it.
+        if self.lower and stem.isalpha() and "Σ" not in stem and (small.isalpha() or stem == word):
+            return small, word[len(stem) :]
         return word, ""
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from podium.llm.components import components
 from podium.llm.tables import numbered
 
 # Made-up texts: null, empty, blank, repeated, very long, and with odd white space and marks.
-TEXTS = [None, "", " ", "  a  b ", "one", "one", "Ein\tWort\n\nmehr", "x" * 5_000, "word " * 30_000, "▁x é́ \U0001f600", "Don't stop<|endoftext|>now, 3.14!", "IİΣ ΣΣ. a$.", "  a b \n"]
+TEXTS = [None, "", " ", "  a  b ", "one", "one", "Ein\tWort\n\nmehr", "x" * 5_000, "word " * 30_000, "▁x é́ \U0001f600", "Don't stop<|endoftext|>now, 3.14!", "IİΣ ΣΣ. a$.", "  a b \n", "TARİHİ. İ"]
 
 
 @pytest.fixture(scope="module")
