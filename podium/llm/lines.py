@@ -17,6 +17,7 @@ from the start, and so are stretches of repeated lines that are too short.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from podium.llm.words import Words, pieces, ranges, texts_of
 
 PLACE = ["doc", "line"]
 NEIGHBOURS = 4
+WORD = re.compile("[^ \t-\r]+[ \t-\r]*")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -138,6 +140,23 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     return lines.select("doc", "line", "at", "words").join(gone, PLACE, "left").withColumn("stop", stop).where("line < stop").select("doc", "at", "words")
 
 
+def _without_runs(text: str, runs: list[dict[str, int]]) -> str:
+    """``text`` without ``runs`` of words and the white space after them; empty if no word is left."""
+    words = WORD.findall(text)
+    stay = np.ones(len(words), bool)
+    for run in runs:
+        stay[run["first_word"] : run["first_word"] + run["n_words"]] = False
+    return "".join(words[i] for i in np.flatnonzero(stay))
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changed = pc.greater(pc.list_value_length(batch["removed"]), 0)
+        old = zip(batch["text"].filter(changed).to_pylist(), batch["removed"].filter(changed).to_pylist(), strict=True)
+        new = pa.array([_without_runs(*x) for x in old], pa.string())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pc.replace_with_mask(batch["text"], changed, new))
+
+
 def drop_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """``docs`` without later copies of runs of lines that hold ``min_words`` words or more.
 
@@ -150,12 +169,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     rows = keyed(docs)
     runs = repeated_runs(rows.select(F.col("row").alias("doc"), F.col("own.doc_id").alias("doc_id"), "text"), min_words)
     spans = F.sort_array(F.collect_list(F.struct(F.col("at").alias("first_word"), F.col("words").alias("n_words"))))
-    joined = rows.join(runs.groupBy(F.col("doc").alias("row")).agg(spans.alias("gone")), "row", "left")
-    # Each word with the white space after it.
-    words = F.when(F.col("gone").isNotNull(), F.split(F.regexp_replace("text", "^\\s+", ""), "(?<=\\s)(?=\\S)"))
-    gone = F.flatten(F.transform("gone", lambda s: F.sequence(s["first_word"], s["first_word"] + s["n_words"] - 1)))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), gone)
-    left = F.array_join(F.transform(stay, lambda i: F.get(F.col("words"), i)), "")
-    joined = joined.withColumn("words", words).withColumn("left", left)
-    text = F.when(F.col("gone").isNull(), F.col("text")).when(F.col("left").rlike("\\S"), F.col("left")).otherwise("")
-    return unpacked(joined, docs.columns, text=text, removed=F.coalesce("gone", F.array().cast("array<struct<first_word:int,n_words:int>>")))
+    none = F.array().cast("array<struct<first_word:int,n_words:int>>")
+    joined = rows.join(runs.groupBy(F.col("doc").alias("row")).agg(spans.alias("removed")), "row", "left")
+    joined = joined.select("own", F.col("text").cast("string"), F.coalesce("removed", none).alias("removed"))
+    # In Python, as a caller's filter on the text can then not be pushed below its making, which would repeat it for each word.
+    return unpacked(joined.mapInArrow(_shortened, joined.schema), docs.columns, removed=F.col("removed"))
