@@ -11,8 +11,8 @@ of one. So long lines are cut into shorter ones, of nine words on average, at wo
 whose hash is the least among their neighbours. A passage is then cut alike wherever
 it stands, but for the few words at its ends.
 
-Only lines that occur twice can be part of such a run, so all others are left out
-from the start, and so are stretches of repeated lines that are too short.
+Only lines that occur twice can be part of such a run. So texts are cut twice: first to find the
+hashes that occur again, then to keep the lines with such hashes in stretches that are long enough.
 """
 
 from __future__ import annotations
@@ -62,37 +62,73 @@ def short_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return text, first - starts[text], length, (total ^ (total >> np.uint64(31))) * STEP
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc``, ``line`` (its number), ``at`` (its first word), ``words`` and ``rank``, which orders lines by their hash."""
+def _repeated_hashes(docs: DataFrame, max_bits: int) -> np.ndarray:
+    """A filter that every line passes that occurs twice: bits by the first bits of its hash.
+
+    It has some 16 bits for each such line, up to 2^``max_bits`` (128 MB at 30). Beyond that, more of the other lines pass as well,
+    which costs time but changes no result.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            text, at, length, hashes = short_lines(texts_of(batch))
-            number = np.arange(len(text)) - np.searchsorted(text, text)
-            columns = [batch["doc"].take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (number, at, length)), pa.array(hashes.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "at", "words", "rank"])
+            hashes, n = np.unique(short_lines(texts_of(batch))[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["rank", "n"])
 
-    return docs.select("doc", F.col("text").cast("string")).mapInArrow(cut, "doc long, line int, at int, words int, rank long")
+    hashes = docs.select(F.col("text").cast("string")).mapInArrow(cut, "rank long, n long")
+    twice = stored(hashes.groupBy("rank").agg(F.sum("n").alias("n")).where("n > 1").select("rank"), "repeated-lines")
+    bits = min(max_bits, max(12, (16 * twice.count()).bit_length()))
+    bit = F.shiftrightunsigned("rank", 64 - bits)
+    words = twice.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(rank, {64 - bits}) & 63 as int)))").alias("bits")).toArrow()
+    found = np.zeros(1 << (bits - 6), np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
 
 
-def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines in stretches of ``min_words`` words or more that all occur at least twice.
+def spans(length: np.ndarray, stretch: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line the shortest runs of ``min_words`` words that begin with it, and how far others reach over it.
 
-    ``span`` is the number of lines, from this one on, that hold ``min_words`` words; null if
-    the stretch ends before. ``depth`` is the largest power of two that a span over this line reaches.
+    ``stretch`` tells which lines a run may join. The runs of line ``i`` have ``least[i]`` to ``most[i]`` lines, or none if
+    ``least[i]`` is 0: all runs that would be too short without their first or without their last line. ``depth`` is the largest power
+    of two that a run over this line reaches in lines, or 0.
     """
-    lines = stored(_lines(docs), "lines")
-    twice = lines.groupBy("rank").count().where("count > 1").select("rank")
-    order = Window.partitionBy("doc").orderBy("line")
-    stretch = lines.join(twice, "rank").withColumn("stretch", F.col("line") - F.row_number().over(order))
-    own = Window.partitionBy("doc", "stretch")
-    before = F.sum("words").over(own.orderBy("line")) - F.col("words")
-    long = stretch.withColumn("all", F.sum("words").over(own)).where(F.col("all") >= min_words).withColumn("before", before)
-    span = F.count("*").over(own.orderBy("before").rangeBetween(0, min_words - 1))
-    spans = long.withColumn("span", span).withColumn("span", F.when(F.col("all") - F.col("before") >= min_words, F.col("span")).cast("int"))
-    reached = lambda n: F.max(F.when(F.col("span") >= n, F.col("line") + F.col("span"))).over(order) > F.col("line")
-    depth = F.greatest(F.lit(0), *(F.when(reached(1 << i), 1 << i) for i in range(min_words.bit_length())))
-    return spans.withColumn("depth", depth).where("depth > 0").select("doc", "line", "at", "words", "rank", "span", "depth")
+    n, at = len(length), np.arange(len(length))
+    ends = np.cumsum(length)
+    stop = np.searchsorted(stretch, stretch, side="right")
+    # The first line after the shortest run.
+    after = np.searchsorted(ends, ends - length + min_words) + 1
+    least = np.where(after <= stop, after - at, 0)
+    following = np.minimum(np.append(after[1:], n + 1), stop + 1)
+    most = np.where(least > 0, np.maximum(following - 1 - at, least), 0)
+    depth = np.zeros(n, np.int64)
+    for i in range(int(most.max(initial=0)).bit_length()):
+        reach = np.maximum.accumulate(np.where(most >= 1 << i, at + most, 0))
+        depth[reach > at] = 1 << i
+    return least, most, depth
+
+
+def _repeated_lines(docs: DataFrame, min_words: int, max_bits: int) -> DataFrame:
+    """Lines that may be part of a repeated run: ``doc``, ``doc_id``, ``line`` (its number), ``at`` (its first word), ``words``,
+    ``rank``, which orders lines by their hash, and what :func:`spans` tells."""
+    twice = _repeated_hashes(docs, max_bits)
+    shift = np.uint64(64 - 6 - (len(twice).bit_length() - 1))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            text, at, length, hashes = short_lines(texts_of(batch))
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            bit = hashes >> shift
+            kept = np.flatnonzero(twice[bit >> np.uint64(6)] >> (bit & np.uint64(63)).astype(np.int64) & 1)
+            text, number, at, length, hashes = (x[kept] for x in (text, number, at, length, hashes))
+            new = np.append(True, (text[1:] != text[:-1]) | (number[1:] != number[:-1] + 1))[: len(text)]
+            least, most, depth = spans(length, np.cumsum(new), min_words)
+            kept = np.flatnonzero(depth)
+            own = [batch[c].take(pa.array(text[kept])) for c in ("doc", "doc_id")]
+            columns = [pa.array(x[kept].astype(np.int32)) for x in (number, at, length, least, most, depth)]
+            yield pa.RecordBatch.from_arrays([*own, *columns, pa.array(hashes[kept].view(np.int64))], [*own_names, "line", "at", "words", "span", "longest", "depth", "rank"])
+
+    own_names = ["doc", "doc_id"]
+    kinds = f"doc long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, at int, words int, span int, longest int, depth int, rank long"
+    return docs.select(*own_names, F.col("text").cast("string")).mapInArrow(cut, kinds)
 
 
 def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
@@ -105,21 +141,23 @@ def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
     return pairs.join(counts.drop("count"), ["rank", "next"]).withColumn("rank", better).drop("next", "more")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = 30, max_bits: int = 30) -> DataFrame:
     """Lines of later copies: ``doc``, ``at`` (the first word, from 0) and ``words``, their number.
 
     ``docs`` has ``doc`` (unique), ``doc_id`` and ``text``. The first copy is that
     in the smallest ``doc_id``, then ``doc``, then line.
     """
-    lines = stored(_repeated_lines(docs, min_words).join(docs.select("doc", "doc_id"), "doc"), "repeated-lines")
-    longest = lines.agg(F.max("span")).first()[0] or 0
+    lines = stored(_repeated_lines(docs, min_words, max_bits), "repeated-lines")
+    longest = lines.agg(F.max("longest")).first()[0] or 0
     # A rank is a line and the number of smaller suffixes that begin with it.
-    ranked = lines.select("doc", "doc_id", "line", "span", "depth", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")).alias("rank"))
+    ranked = lines.select("doc", "doc_id", "line", "span", "longest", "depth", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")).alias("rank"))
     reach, found = 1, None
     while reach <= longest:
         # A span of up to twice the reach is covered by two ranks that may overlap.
         last = ranked.select("doc", F.col("line").alias("end"), F.col("rank").alias("last"))
-        own = ranked.where(F.col("span").between(reach, 2 * reach - 1)).withColumn("end", F.col("line") + F.col("span") - reach)
+        lengths = F.sequence(F.greatest("span", F.lit(reach)), F.least("longest", F.lit(2 * reach - 1)))
+        own = ranked.where((F.col("span") > 0) & (F.col("span") < 2 * reach) & (F.col("longest") >= reach)).withColumn("span", F.explode(lengths))
+        own = own.withColumn("end", F.col("line") + F.col("span") - reach)
         own = own.join(last, ["doc", "end"])
         own = own.select("doc", "doc_id", "line", "span", F.col("rank.line").alias("opening"), F.xxhash64("span", "rank.before", "last").alias("rest"))
         found = own if found is None else found.unionByName(own)
