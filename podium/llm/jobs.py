@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import chat, decontamination, lines, neighbours, quality, sharding, simhash, subwords, tokens, toxicity
+from podium.llm import chat, collocations, decontamination, lines, neighbours, overlap, quality, ranking, sharding, simhash, subwords, tokens, toxicity
 from podium.llm.tables import numbered, stored
 from podium.tables import read_table
 from podium.workspace import fresh_folder
@@ -121,3 +121,18 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without passages that occurred before, and where these were."""
     return lines.drop_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"), least=100, longest=5, k=2_000)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranking.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 4-word shingles and its group of documents that share 85% of theirs."""
+    return overlap.overlap_groups(read_table(spark, folder, "documents"), shingle=4, percent=85)

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.llm.hashes import HashFilter
 from podium.llm.tables import keyed, stored, unpacked
 from podium.llm.words import Words, pieces, ranges, texts_of
 
@@ -62,12 +63,8 @@ def short_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return text, first - starts[text], length, (total ^ (total >> np.uint64(31))) * STEP
 
 
-def _repeated_hashes(docs: DataFrame, max_bits: int) -> np.ndarray:
-    """A filter that every line passes that occurs twice: bits by the first bits of its hash.
-
-    It has some 16 bits for each such line, up to 2^``max_bits`` (128 MB at 30). Beyond that, more of the other lines pass as well,
-    which costs time but changes no result.
-    """
+def _repeated_hashes(docs: DataFrame) -> DataFrame:
+    """``rank``: the hashes that two lines or more have."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -75,13 +72,7 @@ def _repeated_hashes(docs: DataFrame, max_bits: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["rank", "n"])
 
     hashes = docs.select(F.col("text").cast("string")).mapInArrow(cut, "rank long, n long")
-    twice = stored(hashes.groupBy("rank").agg(F.sum("n").alias("n")).where("n > 1").select("rank"), "repeated-lines")
-    bits = min(max_bits, max(12, (16 * twice.count()).bit_length()))
-    bit = F.shiftrightunsigned("rank", 64 - bits)
-    words = twice.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(rank, {64 - bits}) & 63 as int)))").alias("bits")).toArrow()
-    found = np.zeros(1 << (bits - 6), np.int64)
-    found[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return found
+    return hashes.groupBy("rank").agg(F.sum("n").alias("n")).where("n > 1").select("rank")
 
 
 def spans(length: np.ndarray, stretch: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,18 +97,16 @@ def spans(length: np.ndarray, stretch: np.ndarray, min_words: int) -> tuple[np.n
     return least, most, depth
 
 
-def _repeated_lines(docs: DataFrame, min_words: int, max_bits: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Lines that may be part of a repeated run: ``doc``, ``doc_id``, ``line`` (its number), ``at`` (its first word), ``words``,
     ``rank``, which orders lines by their hash, and what :func:`spans` tells."""
-    twice = _repeated_hashes(docs, max_bits)
-    shift = np.uint64(64 - 6 - (len(twice).bit_length() - 1))
+    twice = HashFilter(_repeated_hashes(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             text, at, length, hashes = short_lines(texts_of(batch))
             number = np.arange(len(text)) - np.searchsorted(text, text)
-            bit = hashes >> shift
-            kept = np.flatnonzero(twice[bit >> np.uint64(6)] >> (bit & np.uint64(63)).astype(np.int64) & 1)
+            kept = np.flatnonzero(twice(hashes))
             text, number, at, length, hashes = (x[kept] for x in (text, number, at, length, hashes))
             new = np.append(True, (text[1:] != text[:-1]) | (number[1:] != number[:-1] + 1))[: len(text)]
             least, most, depth = spans(length, np.cumsum(new), min_words)
@@ -141,13 +130,13 @@ def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
     return pairs.join(counts.drop("count"), ["rank", "next"]).withColumn("rank", better).drop("next", "more")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 30, max_bits: int = 30) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Lines of later copies: ``doc``, ``at`` (the first word, from 0) and ``words``, their number.
 
     ``docs`` has ``doc`` (unique), ``doc_id`` and ``text``. The first copy is that
     in the smallest ``doc_id``, then ``doc``, then line.
     """
-    lines = stored(_repeated_lines(docs, min_words, max_bits), "repeated-lines")
+    lines = stored(_repeated_lines(docs, min_words), "repeated-lines")
     longest = lines.agg(F.max("longest")).first()[0] or 0
     # A rank is a line and the number of smaller suffixes that begin with it.
     ranked = lines.select("doc", "doc_id", "line", "span", "longest", "depth", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")).alias("rank"))

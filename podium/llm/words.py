@@ -30,6 +30,20 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
     return pa.concat_arrays([pc.fill_null(batch[column], "")]).cast(pa.large_string())
 
 
+def recoded(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """The texts with each byte replaced by what ``table`` holds for it; ``texts`` is from :func:`texts_of`."""
+    _, offsets, data = texts.buffers()
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer(table[np.frombuffer(data or b"", np.uint8)])])
+
+
+def lower_case(spaces: bytes = b"") -> np.ndarray:
+    """A table for :func:`recoded` that puts A to Z in lower case and makes ``spaces`` blanks."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    table[np.frombuffer(spaces, np.uint8)] = 32
+    return table
+
+
 class Words:
     """White-space separated words: ``table[codes[starts[i]:starts[i + 1]]]`` are those of text ``i``."""
 
