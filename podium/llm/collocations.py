@@ -122,7 +122,7 @@ def _frequent(docs: DataFrame, lengths: list[int], shorter: HashFilter, least: i
     """``path`` and count ``a`` of the phrases of these lengths that occur ``least`` times; ``shorter`` knows those with a word less than the first length."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, limit=16 << 20):
+        for batch in pieces(batches):
             text = Text(batch)
             lang, hashes = text.lang_hashes[text.lang], text.hashes[text.codes]
             known = lengths[0] - 1
@@ -188,7 +188,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, k: int = 2
             path = batch["path"].flatten().to_numpy().view(np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(_keys([path[::2], path[1::2]]).view(np.int64))], ["key"])
 
-    frequent, shorter = common.select("path", "a"), HashFilter(common.select("path").mapInArrow(keyed, "key long"))
+    frequent, shorter = common.select("path", "a"), HashFilter(stored(common.select("path").mapInArrow(keyed, "key long"), "common-words"))
     for lengths in ([2], [3], list(range(4, longest + 1))):
         if lengths and lengths[0] <= longest:
             found = stored(_frequent(texts, lengths, shorter, least, slots), "phrases")

@@ -9,20 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tables import stored
-
-PART = 1 << 14
 
 
 class HashFilter:
     """Passes all hashes of a table, and few others: a bit is set for the first bits of each.
 
     It has some 16 bits for each hash, up to 2^``max_bits`` (128 MB at 30). Beyond that, more of the others
-    pass as well, so what relies on it may only take longer, never change its result.
+    pass as well, so what relies on it may only take longer, never change its result. The first column of
+    ``hashes``, a written table, is read twice.
     """
 
     def __init__(self, hashes: DataFrame, max_bits: int = 30):
-        known = stored(hashes.select(F.col(hashes.columns[0]).alias("hash")), "hashes")
+        known = hashes.select(F.col(hashes.columns[0]).alias("hash"))
         bits = min(max_bits, max(12, (16 * known.count()).bit_length()))
         self.shift = np.uint64(64 - bits)
         first = F.shiftrightunsigned("hash", 64 - bits)
@@ -36,31 +34,41 @@ class HashFilter:
         return (self.words[first >> np.uint64(6)] >> (first & np.uint64(63)).astype(np.int64) & 1).astype(bool)
 
 
-def commonness(docs: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
-    """How common the hashes of all ``docs`` are, from 0 to 255, by their first ``bits`` bits (15 or more).
+def shared_hashes(docs: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``hash`` and ``n`` of all hashes that occur twice or more in ``docs``, each hash as its first 38 bits or more.
 
-    ``hashes`` gives those of a batch. Hashes with equal first bits count together.
+    ``hashes`` gives those of a batch. They travel sorted and as differences, which takes some three bytes each.
     """
+    bits = max(6, min(20, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1))
+    low = np.uint64(32 - bits)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.uint32)
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, n = np.unique(hashes(batch) >> np.uint64(64 - bits), return_counts=True)
-            total[at] += n.astype(np.uint32)
-        parts = total.reshape(-1, PART)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
+            found = np.sort(hashes(batch) >> low)
+            part = (found >> np.uint64(32)).astype(np.int64)
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+            steps = np.diff(found, prepend=np.uint64(0))
+            steps[first] = found[first]
+            # The four bytes of all steps one after the other: the highest are mostly zero and compress well.
+            planes = [x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for x in np.split(steps, first[1:])] if len(found) else []
+            yield pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(planes, pa.binary())], ["part", "steps"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = None, []
         for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-        levels = [np.minimum(8 * np.log2(1 + x), 255).astype(np.uint8).tobytes() for x in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(levels, pa.binary())], ["part", "counts"])
-
-    kind = "part long, counts binary"
-    found = docs.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect()
-    levels = np.zeros((1 << bits) // PART * PART, np.uint8).reshape(-1, PART)
-    for part, counts in found:
-        levels[part] = np.frombuffer(counts, np.uint8)
-    return levels.reshape(-1)
+            for part, steps in zip(batch["part"].to_pylist(), batch["steps"].to_pylist(), strict=True):
+                if part != own and held:
+                    yield repeated(own, held)
+                    held = []
+                own = part
+                held.append(np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view("<u4")[:, 0], dtype=np.uint32))
+        if held:
+            yield repeated(own, held)
+
+    def repeated(part: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        found = (found[n > 1].astype(np.uint64) | np.uint64(part) << np.uint64(32)) << low
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n[n > 1])], ["hash", "n"])
+
+    parts = docs.mapInArrow(sort, "part long, steps binary").repartition("part").sortWithinPartitions("part")
+    return parts.mapInArrow(count, "hash long, n long")

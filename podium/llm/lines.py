@@ -100,7 +100,7 @@ def spans(length: np.ndarray, stretch: np.ndarray, min_words: int) -> tuple[np.n
 def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Lines that may be part of a repeated run: ``doc``, ``doc_id``, ``line`` (its number), ``at`` (its first word), ``words``,
     ``rank``, which orders lines by their hash, and what :func:`spans` tells."""
-    twice = HashFilter(_repeated_hashes(docs))
+    twice = HashFilter(stored(_repeated_hashes(docs), "repeated-hashes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import components
 from podium.llm.decontamination import shingles
-from podium.llm.hashes import HashFilter, commonness
+from podium.llm.hashes import HashFilter, shared_hashes
 from podium.llm.tables import stored
 from podium.llm.words import Words, lower_case, pieces, recoded, texts_of
 
 LOWER = lower_case()
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 CENTRES = 4
+# How often a shingle occurs decides its place in all orders, in these steps.
+COMMON = (2, 8, 64, 1_024)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,12 +53,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def _prefixes(values: np.ndarray, starts: np.ndarray, levels: np.ndarray, mix: np.uint64, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _prefixes(values: np.ndarray, starts: np.ndarray, level: np.ndarray, mix: np.uint64, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Each set's first shingles in one order: by how common they are, then by a hash of their own."""
     n = np.diff(starts)
     owner = np.repeat(np.arange(len(n)), n)
-    level = levels[values >> np.uint64(64 - (len(levels).bit_length() - 1))].astype(np.uint64)
-    order = np.lexsort((level << np.uint64(56) | (values * mix) >> np.uint64(8), owner))
+    order = np.lexsort((level << np.uint64(60) | (values * mix) >> np.uint64(4), owner))
     length = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
     first = np.arange(len(values)) - starts[owner] < length[owner]
     return values[order][first], np.concatenate([[0], np.cumsum(length)])
@@ -89,7 +90,7 @@ def _connected(members: DataFrame, near: DataFrame, percent: int) -> DataFrame:
         if not rows:
             break
         rooted = stored(rooted.join(still.select("token"), "token"), "open-shingles")
-        last = turn > 0 and (apart <= CENTRES * rows or not new)
+        last = turn > 0 and (apart <= CENTRES * rows or 100 * new < rows)
         if last:
             other = rooted.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "root")))
             pairs = rooted.join(other, "token").where("root < other_root")
@@ -119,15 +120,17 @@ def overlap_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
     group; other columns don't matter.
     """
     rows = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("node", F.monotonically_increasing_id()), "documents")
-    bits = min(24, max(15, (16 * rows.count()).bit_length() - 1))
-    levels = commonness(rows.select("text"), lambda batch: np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(texts_of(x), shingle)[0] for x in pieces([batch]))]), bits)
+    every = lambda batch: np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(texts_of(x), shingle)[0] for x in pieces([batch]))])
+    common = stored(shared_hashes(rows.select("text"), every), "common-shingles")
+    filters = [HashFilter(common.where(F.col("n") >= n)) for n in COMMON]
+    level = lambda values: np.sum([f(values) for f in filters], 0).astype(np.uint64)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             values, starts = shingle_sets(texts_of(batch), shingle)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)]) for x in (values, (values ^ values >> np.uint64(31)) * MIX[1])]
             prints = [pa.array((x[starts[1:]] - x[starts[:-1]]).view(np.int64)) for x in sums]
-            columns = [batch["node"], batch["doc_id"], pa.array(np.diff(starts)), *prints, _lists(*_prefixes(values, starts, levels, MIX[0], percent))]
+            columns = [batch["node"], batch["doc_id"], pa.array(np.diff(starts)), *prints, _lists(*_prefixes(values, starts, level(values), MIX[0], percent))]
             yield pa.RecordBatch.from_arrays(columns, ["node", "doc_id", "n", "x", "y", "prefix"])
 
     sets = stored(rows.mapInArrow(measure, "node long, doc_id long, n long, x long, y long, prefix array<long>"), "shingle-sets")
@@ -136,6 +139,7 @@ def overlap_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
     distinct = stored(sets.where("n > 0").groupBy(*same).agg(F.min("node").alias("node"), F.min("doc_id").alias("first")), "distinct-sets")
     prefix = sets.join(distinct.select("node"), "node", "left_semi").select("node", "n", "prefix")
     tokens = prefix.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token")
+    tokens = stored(tokens, "shared-prefixes")
     shared = HashFilter(tokens)
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +149,12 @@ def overlap_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
             kept = shared(token.view(np.uint64))
             yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(owner[kept])) for c in ("node", "n")), pa.array(token[kept])], ["node", "n", "token"])
 
-    members = stored(prefix.mapInArrow(meeting, "node long, n long, token long"), "shared-shingles")
+    members = stored(prefix.mapInArrow(meeting, "node long, n long, token long").join(tokens, "token", "left_semi"), "shared-shingles")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found = shingle_sets(texts_of(batch), shingle)
-            orders = [_lists(*_prefixes(*found, levels, mix, percent)) for mix in MIX[1:]]
+            orders = [_lists(*_prefixes(*found, level(found[0]), mix, percent)) for mix in MIX[1:]]
             yield pa.RecordBatch.from_arrays([batch["node"], *orders, _lists(*found)], ["node", "second", "third", "shingles"])
 
     near = rows.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
