@@ -97,9 +97,10 @@ class Items:
 def _contained(docs: DataFrame, rows: list, shingle: int, least: float) -> DataFrame:
     """Matches with the items of ``rows``, which are few enough to be sent to all executors."""
     by_length: dict[tuple[int, int], Items] = defaultdict(Items)
-    for item_id, text in rows:
-        hashes = word_hashes((text or "").split())
-        if len(hashes := hashes[hashes > 0]):
+    words = Words(pa.array([text or "" for _, text in rows], pa.large_string()), wide=True)
+    every = word_hashes(words.table)[words.codes]
+    for (item_id, _), start, end in zip(rows, words.starts, words.starts[1:], strict=False):
+        if len(hashes := every[start:end][every[start:end] > 0]):
             group = by_length[min(shingle, len(hashes)), len(hashes)]
             group.ids.append(item_id)
             group.shingles.append(shingles(hashes, min(shingle, len(hashes))))
@@ -108,7 +109,7 @@ def _contained(docs: DataFrame, rows: list, shingle: int, least: float) -> DataF
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            words = Words(texts_of(batch))
+            words = Words(texts_of(batch), wide=True)
             hashes = word_hashes(words.table)[words.codes]
             starts = np.concatenate([[0], np.cumsum(hashes > 0)])[words.starts]
             hashes, found = hashes[hashes > 0], []
@@ -135,10 +136,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, l
     """Each document with each item of ``benchmark`` it holds, and the window most like the item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
-    Words are compared by their letters and digits, in lower case; ``first_word`` counts
-    such words from 0, and ``n_words`` is the window's length: the item's, or that of a
+    Words are split at white space of any script and compared by their letters and digits,
+    in lower case; ``first_word`` counts such words from 0, and ``n_words`` is the window's length: the item's, or that of a
     shorter document. Items shorter than ``shingle`` words match only as a
-    whole; null texts and those without words never match. A larger benchmark is
+    whole; null texts and those without words never match. Of equally similar windows the first
+    counts; repeated documents and repeated items are each reported. A larger benchmark is
     searched for ``at_once`` items at a time.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

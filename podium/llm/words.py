@@ -45,10 +45,13 @@ def lower_case(spaces: bytes = b"") -> np.ndarray:
 
 
 class Words:
-    """White-space separated words: ``table[codes[starts[i]:starts[i + 1]]]`` are those of text ``i``."""
+    """White-space separated words: ``table[codes[starts[i]:starts[i + 1]]]`` are those of text ``i``.
 
-    def __init__(self, texts: pa.Array):
-        split = pc.ascii_split_whitespace(texts)
+    White space is that of ASCII, or with ``wide`` that of all scripts, no-break and ideographic blanks included.
+    """
+
+    def __init__(self, texts: pa.Array, wide: bool = False):
+        split = (pc.utf8_split_whitespace if wide else pc.ascii_split_whitespace)(texts)
         words = split.values.dictionary_encode()
         codes, starts = words.indices.to_numpy(), split.offsets.to_numpy().astype(np.int64)
         self.table: list[str] = words.dictionary.to_numpy(zero_copy_only=False).tolist()
