@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 class HashFilter:
     """Passes all hashes of a table, and few others: a bit is set for the first bits of each.
 
@@ -37,21 +36,23 @@ class HashFilter:
 def shared_hashes(docs: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """``hash`` and ``n`` of all hashes that occur twice or more in ``docs``, each hash as its first 38 bits or more.
 
-    ``hashes`` gives those of a batch. They travel sorted and as differences, which takes some three bytes each.
+    ``hashes`` gives those of a batch, in an array of its own. They travel sorted and as differences, which takes some three bytes each.
     """
     bits = max(6, min(20, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1))
     low = np.uint64(32 - bits)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.sort(hashes(batch) >> low)
-            part = (found >> np.uint64(32)).astype(np.int64)
-            first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
-            steps = np.diff(found, prepend=np.uint64(0))
-            steps[first] = found[first]
-            # The four bytes of all steps one after the other: the highest are mostly zero and compress well.
-            planes = [x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for x in np.split(steps, first[1:])] if len(found) else []
-            yield pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(planes, pa.binary())], ["part", "steps"])
+            found = hashes(batch)
+            found >>= low
+            found.sort()
+            ends = np.append(np.searchsorted(found, np.arange(1 << bits, dtype=np.uint64) << np.uint64(32)), len(found))
+            parts, planes = np.flatnonzero(np.diff(ends)), []
+            for part in parts:
+                steps = np.diff(found[ends[part] : ends[part + 1]].astype("<u4"), prepend=np.uint32(0))
+                # The four bytes of all steps one after the other: the highest are mostly zero and compress well.
+                planes.append(steps.view(np.uint8).reshape(-1, 4).T.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(planes, pa.binary())], ["part", "steps"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, held = None, []

@@ -28,6 +28,8 @@ from podium.llm.words import Words, lower_case, pieces, recoded, texts_of
 LOWER = lower_case()
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 CENTRES = 4
+# Bytes of text whose shingles a task has in memory at a time, with some twenty times as much for sorting them.
+SLICE = 2 << 20
 # How often a shingle occurs decides its place in all orders, in these steps.
 COMMON = (2, 8, 64, 1_024)
 
@@ -120,13 +122,13 @@ def overlap_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
     group; other columns don't matter.
     """
     rows = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("node", F.monotonically_increasing_id()), "documents")
-    every = lambda batch: np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(texts_of(x), shingle)[0] for x in pieces([batch]))])
+    every = lambda batch: np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(texts_of(x), shingle)[0] for x in pieces([batch], limit=SLICE))])
     common = stored(shared_hashes(rows.select("text"), every), "common-shingles")
     filters = [HashFilter(common.where(F.col("n") >= n)) for n in COMMON]
     level = lambda values: np.sum([f(values) for f in filters], 0).astype(np.uint64)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=SLICE):
             values, starts = shingle_sets(texts_of(batch), shingle)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)]) for x in (values, (values ^ values >> np.uint64(31)) * MIX[1])]
             prints = [pa.array((x[starts[1:]] - x[starts[:-1]]).view(np.int64)) for x in sums]
@@ -152,7 +154,7 @@ def overlap_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
     members = stored(prefix.mapInArrow(meeting, "node long, n long, token long").join(tokens, "token", "left_semi"), "shared-shingles")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=SLICE):
             found = shingle_sets(texts_of(batch), shingle)
             orders = [_lists(*_prefixes(*found, level(found[0]), mix, percent)) for mix in MIX[1:]]
             yield pa.RecordBatch.from_arrays([batch["node"], *orders, _lists(*found)], ["node", "second", "third", "shingles"])
