@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.aggregates import summary_statistics
 from podium.operators.cleaning import clean_alias_pairs, respell
+from podium.operators.matching import join_as_of
 from podium.tables import GamesTables
 
 # Census year whose population is attached to the medalist tables.
@@ -31,37 +32,48 @@ def population_in_year(population: DataFrame, year: int = POPULATION_YEAR) -> Da
     return population.where(F.col("year") == F.lit(year))
 
 
+def population_series(population: DataFrame, aliases: DataFrame, extra: DataFrame) -> DataFrame:
+    """One (country, year, population) row per country and year, games spelling.
+
+    Names are respelled once through the cleaned alias pairs. Rows from
+    ``extra`` are respelled the same way and count only for the years in which
+    the base rows lack the country. When two rows end on the same country the larger
+    value is kept; aggregates stay and null values are dropped.
+
+    Base and extra rows are tagged and resolved in one aggregation per
+    country and year: the largest base value if there is one, else the
+    largest extra value. One shuffle, and the base rows are read once.
+    """
+    pairs = clean_alias_pairs(aliases)
+    sides = [
+        respell(rows.where(F.col("value").isNotNull()).select("country_name", "year", "value"), "country_name", pairs).withColumn("_extra", F.lit(added))
+        for rows, added in ((population, False), (extra, True))
+    ]
+    value = F.coalesce(F.max(F.when(~F.col("_extra"), F.col("value"))), F.max(F.when(F.col("_extra"), F.col("value"))))
+    return sides[0].unionByName(sides[1]).groupBy(F.col("country_name").alias("country"), "year").agg(value.cast("bigint").alias("population"))
+
+
 def population_dimension(
     population: DataFrame,
     aliases: DataFrame,
     extra: DataFrame,
     year: int = POPULATION_YEAR,
 ) -> DataFrame:
-    """One (country, population) row per country for ``year``, games spelling.
+    """One (country, population) row per country: the population series in ``year``."""
+    series = population_series(population_in_year(population, year), aliases, population_in_year(extra, year))
+    return series.select("country", "population")
 
-    Names are respelled once through the cleaned alias pairs. Rows from
-    ``extra`` are respelled the same way and count only for countries the
-    base rows lack. When two rows end on the same country the larger value is
-    kept; aggregates stay and null values are dropped.
 
-    Base and extra rows are tagged and resolved in one aggregation per
-    country: the largest base value when the country has one, else the
-    largest extra value. One shuffle, and the base rows are read once.
+def medal_population_as_of(medals: DataFrame, series: DataFrame) -> DataFrame:
+    """The population of each distinct award's country in the latest year up to the award's own.
+
+    Award years are the first four digits of ``medal_date``. ``population_year`` says which year the figure
+    is of; both are null where the series has none so early, or where the award has no year.
     """
-    pairs = clean_alias_pairs(aliases)
-    base = population_in_year(population, year).where(F.col("value").isNotNull())
-    base = respell(base.select("country_name", "value"), "country_name", pairs)
-    added = population_in_year(extra, year).where(F.col("value").isNotNull())
-    added = respell(added.select("country_name", "value"), "country_name", pairs)
-    tagged = base.withColumn("_extra", F.lit(False)).unionByName(added.withColumn("_extra", F.lit(True)))
-    return tagged.groupBy(F.col("country_name").alias("country")).agg(
-        F.coalesce(
-            F.max(F.when(~F.col("_extra"), F.col("value"))),
-            F.max(F.when(F.col("_extra"), F.col("value"))),
-        )
-        .cast("bigint")
-        .alias("population")
-    )
+    year = F.regexp_extract("medal_date", "^[0-9]{4}", 0).try_cast("int")
+    awards = medals.select("award_id", "country", year.alias("year")).distinct()
+    known = series.withColumn("population_year", F.col("year"))
+    return join_as_of(awards, known, "country", "year", ["population_year", "population"]).select("award_id", "country", "population_year", "population")
 
 
 def recode_country_names(population: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -229,6 +241,11 @@ def run_population_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return population_dimension(t.population, t.country_aliases, t.population_extra)
 
 
+def run_medal_population_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    t = GamesTables(spark, folder)
+    return medal_population_as_of(t.medals, population_series(t.population, t.country_aliases, t.population_extra))
+
+
 def run_recode_country_names(spark: SparkSession, folder: str) -> DataFrame:
     t = GamesTables(spark, folder)
     return recode_country_names(t.population, t.country_aliases)
@@ -282,6 +299,20 @@ SELECT country, max(value) AS population FROM (
 ) GROUP BY country
 """
 
+MEDAL_POPULATION_AS_OF_SQL = rf"""
+WITH pairs AS ({CLEAN_ALIAS_PAIRS_SQL}),
+rows AS (
+  SELECT coalesce(p.canonical, country_name) AS country, year, value, extra
+  FROM (SELECT country_name, year, value, false AS extra FROM population UNION ALL SELECT country_name, year, value, true FROM population_extra)
+  LEFT JOIN pairs p ON country_name = p.variant WHERE value IS NOT NULL),
+series AS (
+  SELECT country, year, coalesce(max(value) FILTER (WHERE NOT extra), max(value)) AS population FROM rows GROUP BY country, year),
+awards AS (SELECT DISTINCT award_id, country, TRY_CAST(regexp_extract(medal_date, '^[0-9]{{4}}') AS INTEGER) AS year FROM medals)
+SELECT award_id, a.country, max(s.year) AS population_year, max_by(s.population, s.year) AS population
+FROM awards a LEFT JOIN series s ON s.country = a.country AND s.year <= a.year
+GROUP BY award_id, a.country
+"""
+
 RECODED_COUNTRY_NAMES_SQL = rf"""
 WITH pairs AS ({CLEAN_ALIAS_PAIRS_SQL})
 SELECT b.country_name AS original_name, coalesce(p.canonical, b.country_name) AS country_name,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.operators.matching import similar_texts
 from podium.plans.paralympic import MEDAL_PLACINGS_SQL, medal_placings
 from podium.tables import GamesTables
 
@@ -19,8 +20,8 @@ def comparable_name(name: str) -> Column:
     return F.lower(F.regexp_replace(F.trim(F.col(name)), " +", " "))
 
 
-def award_athlete_links(medals: DataFrame, athletes: DataFrame) -> DataFrame:
-    """The roster athlete of each distinct award, and what found them (``matched_by``).
+def with_athlete(awards: DataFrame, athletes: DataFrame) -> DataFrame:
+    """``awards``, a table or a stream, with the roster athlete of each (``athlete_id``) and what found them (``matched_by``).
 
     ``link``: the profile link holds the id of a roster athlete. ``name``: one
     athlete of the award's country has the winner's name. ``ambiguous``: several have,
@@ -28,18 +29,38 @@ def award_athlete_links(medals: DataFrame, athletes: DataFrame) -> DataFrame:
     key, so no award is doubled, and namesakes are told by the smallest and largest id.
     """
     linked = F.regexp_extract("athlete_link", "/detail/([0-9]+)", 1).try_cast("bigint")
-    awards = medals.select("award_id", "country", comparable_name("athlete_name").alias("_name"), linked.alias("_linked")).distinct()
+    named = awards.withColumns({"_name": comparable_name("athlete_name"), "_linked": linked})
     ids = athletes.select(F.col("athlete_id").alias("_id")).distinct()
     names = athletes.groupBy("country", comparable_name("name").alias("_name")).agg(F.min("athlete_id").alias("_first"), F.max("athlete_id").alias("_last"))
-    found = awards.join(ids, F.col("_linked") == F.col("_id"), "left").join(names, ["country", "_name"], "left")
+    found = named.join(ids, F.col("_linked") == F.col("_id"), "left").join(names, ["country", "_name"], "left")
     matched_by = (
         F.when(F.col("_id").isNotNull(), "link")
         .when(F.col("_first") == F.col("_last"), "name")
         .when(F.col("_first").isNotNull(), "ambiguous")
         .otherwise("none")
     )
-    named = F.when(F.col("_first") == F.col("_last"), F.col("_first"))
-    return found.select("award_id", F.coalesce("_id", named).alias("athlete_id"), matched_by.alias("matched_by"))
+    own = F.coalesce("_id", F.when(F.col("_first") == F.col("_last"), F.col("_first")))
+    return found.select(*awards.columns, own.alias("athlete_id"), matched_by.alias("matched_by"))
+
+
+def award_athlete_links(medals: DataFrame, athletes: DataFrame) -> DataFrame:
+    """The roster athlete of each distinct award, as :func:`with_athlete` finds them."""
+    awards = medals.select("award_id", "country", "athlete_name", "athlete_link").distinct()
+    return with_athlete(awards, athletes).select("award_id", "athlete_id", "matched_by")
+
+
+def award_likely_athletes(medals: DataFrame, athletes: DataFrame, least: float = 0.5) -> DataFrame:
+    """Roster athletes whose names are like those of winners that the roster lacks.
+
+    One row for each award without an athlete and each athlete, of any country, whose name shares at least ``least`` of its runs
+    of three characters with the winner's. ``same_country`` tells the likelier ones.
+    """
+    awards = medals.select("award_id", "country", "athlete_name", "athlete_link").distinct()
+    awards = with_athlete(awards, athletes).where("matched_by = 'none'").select("award_id", "country", comparable_name("athlete_name").alias("text"))
+    roster = athletes.select("athlete_id", F.col("country").alias("_country"), comparable_name("name").alias("other")).distinct()
+    alike = similar_texts(awards.select("text"), roster.select("other"), least)
+    found = awards.join(alike, "text").join(roster, "other")
+    return found.select("award_id", "athlete_id", "similarity", F.col("country").eqNullSafe(F.col("_country")).alias("same_country"))
 
 
 def delegation_success(medals: DataFrame, athletes: DataFrame, records: DataFrame, results: DataFrame) -> DataFrame:
@@ -63,6 +84,11 @@ def run_award_athlete_links(spark: SparkSession, folder: str) -> DataFrame:
     return award_athlete_links(t.medals, t.athletes)
 
 
+def run_award_likely_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    t = GamesTables(spark, folder)
+    return award_likely_athletes(t.medals, t.athletes)
+
+
 def run_delegation_success(spark: SparkSession, folder: str) -> DataFrame:
     t = GamesTables(spark, folder)
     return delegation_success(t.medals, t.athletes, t.para_athletes, t.para_results)
@@ -84,6 +110,17 @@ SELECT award_id, CASE WHEN by_link IS NOT NULL THEN by_link WHEN len(by_name) =
 FROM f
 """
 
+_PIECES_SQL = "list_distinct(list_transform(range(1, length({c}) - 1), lambda i: substr({c}, i, 3)))"
+
+AWARD_LIKELY_ATHLETES_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT award_id, country, {_PIECES_SQL.format(c=_NAME_SQL.format(c="athlete_name"))} AS pieces FROM medals
+  WHERE award_id IN (SELECT award_id FROM ({AWARD_ATHLETE_LINKS_SQL}) WHERE matched_by = 'none')),
+r AS (SELECT DISTINCT athlete_id, country, {_PIECES_SQL.format(c=_NAME_SQL.format(c="name"))} AS pieces FROM athletes),
+p AS (SELECT award_id, athlete_id, len(list_intersect(a.pieces, r.pieces)) AS n, len(a.pieces) + len(r.pieces) - n AS m, a.country = r.country AS same_country FROM a, r)
+SELECT award_id, athlete_id, n / m AS similarity, same_country FROM p WHERE n > 0 AND n / m >= 0.5
+"""
+
 DELEGATION_SUCCESS_SQL = f"""
 WITH t AS (
   SELECT DISTINCT 'olympic' AS competition, country, gender, athlete_id AS id,
