@@ -3,7 +3,7 @@
 Awards arrive as Parquet files in a feed folder, in publication order, and
 may be re-delivered or published days after the medal date. The stream
 
-1. drops re-delivered awards by ``award_id``;
+1. counts each ``award_id`` once, however often it is delivered;
 2. keeps a running count and latest publication time per (country, medal
    type) in the state store;
 3. after each micro-batch upserts the changed tally rows into the tally
@@ -39,16 +39,16 @@ AWARD_FEED_SCHEMA = T.StructType(
 
 TALLY_KEYS = ("country", "medal_type")
 
+
 def medal_tally(awards: DataFrame) -> DataFrame:
     """Distinct awards and latest publication per (country, medal type).
 
-    Works on a batch DataFrame as well as on a stream; every repeated award id
-    counts once.
+    Works on a batch DataFrame as well as on a stream. Every repeated award id
+    counts once, but a later stamp on a re-delivered award is the latest publication.
     """
-    unique = awards.select("award_id", *TALLY_KEYS, "published_at").dropDuplicates(["award_id"])
-    return unique.groupBy(*TALLY_KEYS).agg(
-        F.count(F.lit(1)).alias("awards"), F.max("published_at").alias("last_published")
-    )
+    stamps = awards.select(*TALLY_KEYS, "published_at", F.lit(0).alias("_new"))
+    unique = awards.dropDuplicates(["award_id"]).select(*TALLY_KEYS, "published_at", F.lit(1).alias("_new"))
+    return stamps.unionByName(unique).groupBy(*TALLY_KEYS).agg(F.sum("_new").alias("awards"), F.max("published_at").alias("last_published"))
 
 
 def start_live_medal_tally(

@@ -8,6 +8,7 @@ from collections import Counter
 
 from podium.streaming import upsert
 from podium.streaming.documents import deduplicated_documents, read_merged, run_docs_dedup_merge
+from podium.streaming.intake import AWARD_COLUMNS, run_award_intake
 from podium.streaming.tally import AWARD_FEED_SCHEMA, medal_tally, read_tally, run_live_medal_tally
 
 DAY = dt.timedelta(days=1)
@@ -104,3 +105,47 @@ def test_replayed_batches_and_versions_keep_the_newest_row(spark, scratch, monke
     # A version that was being written when its job stopped isn't read.
     os.makedirs(os.path.join(path, "versions", "9" * 18))
     assert {(r.k, r.n) for r in upsert.read_table(spark, path, ["k"]).collect()} == {("a", 2), ("b", 5), ("c", 1), (None, 7)}
+
+
+def test_later_stamp_of_a_known_award_is_the_latest_publication(spark, scratch):
+    feed, table, state = (os.path.join(scratch, x) for x in ("feed", "tally", "state"))
+    os.makedirs(feed)
+    for i, late in enumerate([0, 9, 3]):
+        _deliver(spark, feed, [award(1, "L", "Gold Medal", 0, late_days=late)], f"d{i}")
+        got = [tuple(r) for r in run_live_medal_tally(spark, feed + "/*", table, state).collect()]
+        assert got == [("L", "Gold Medal", 1, T0 + min(i, 1) * 9 * DAY)]
+
+
+def test_rows_don_t_depend_on_the_clock(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "table")
+    batch = lambda n: spark.createDataFrame([("a", n)], "k string, n long")
+    upsert.upsert_batch(batch(1), 0, path, ["k"])
+    # Made up: the job goes on on a machine whose clock stands at 1970.
+    monkeypatch.setattr("time.time", lambda: 0.0)
+    monkeypatch.setattr("time.time_ns", lambda: 0)
+    upsert.upsert_batch(batch(2), 1, path, ["k"])
+    assert [r.n for r in upsert.read_table(spark, path, ["k"]).collect()] == [2]
+
+
+def test_intake_passes_or_quarantines_each_award_once(spark, scratch):
+    roster = spark.createDataFrame([(7, "DOE Jo", "L"), (8, "ROE Al", "L"), (9, "ROE Al", "L")], "athlete_id long, name string, country string")
+    day, link = "2021-07-24 00:00:00.0", "x/detail/7"
+    # Made-up awards with one fault each, some with several, and what they fail.
+    feed_rows = [
+        ((1, "Gold Medal", 1, day, "DOE Jo", None, "L", T0), []),
+        ((2, "gold medal", 1, day, "DOE Jo", None, "L", T0), ["medal_type", "medal_code"]),
+        ((3, "Silver Medal", None, day, "?", link, "L", T0), ["medal_code"]),
+        ((4, "Bronze Medal", 2, "2021-02-30", "DOE Jo", None, "L", T0 - 900 * DAY), ["medal_code", "medal_date"]),
+        ((5, "Gold Medal", 1, day, "ROE Al", None, "L", dt.datetime(2021, 7, 23, 23, 59, 59)), ["published_at", "athlete"]),
+        ((6, "Gold Medal", 1, day, "DOE Jo", "x/detail/1", "M", dt.datetime(2021, 7, 24)), ["athlete"]),
+        ((7, None, None, "2021-7-24 00", "doe  jo ", None, "L", T0), ["medal_type", "medal_code", "medal_date"]),
+    ]
+    feed, table, state = (os.path.join(scratch, x) for x in ("feed", "awards", "state"))
+    os.makedirs(feed)
+    want = {row[0]: failed for row, failed in feed_rows}
+    for i, part in enumerate([feed_rows[:3], feed_rows[2:6], feed_rows[4:]]):
+        spark.createDataFrame([row for row, _ in part], AWARD_COLUMNS).coalesce(1).write.parquet(os.path.join(feed, f"d{i}"))
+        # The job stops after each delivery and starts again.
+        found = run_award_intake(spark, feed + "/*", roster, table, state).collect()
+        assert len(found) == len({r.award_id for r in found})
+    assert {r.award_id: r.failed for r in found} == want and all(r.accepted == (not r.failed) for r in found)
