@@ -81,27 +81,32 @@ def _links(pairs: DataFrame, near: DataFrame, percent: int) -> DataFrame:
 
 
 def _connected(members: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``root`` of linked documents; ``members`` has each ``node``, its size ``n`` and a ``token`` it can be met at."""
+    """``node`` and ``root`` of linked documents; ``members`` has each ``node``, its size ``n`` and a ``token`` it can be met at, and the ``rest`` of its shingles from there on.
+
+    Two sets that first meet at a token share no more than the rest of each. So the smaller of two similar sets has the token among its first
+    8% of shingles, not just the first 15%; it is ``early``. Where only others meet, as at a passage that many longer texts share, there is nothing to compare.
+    """
     links = None
-    rooted = members.withColumn("root", F.col("node"))
+    rooted = members.withColumn("root", F.col("node")).withColumn("early", (100 + percent) * F.col("rest") >= 2 * percent * F.col("n"))
+    columns = ["node", "n", "rest", "root"]
     for turn in count():
         # Shingles at which different groups still meet, and how many of their pairs are of different groups.
-        groups = rooted.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token")
-        still = groups.agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("roots")).where("roots > 1")
-        rows, apart = still.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2), F.lit(0))).first()
+        groups = rooted.groupBy("token", "root").agg(F.count("*").alias("n"), F.count_if("early").alias("early")).groupBy("token")
+        still = groups.agg(F.sum("n").alias("all"), F.sum("early").alias("first"), F.sum(F.col("n") * F.col("early")).alias("same"), F.count("*").alias("roots")).where("roots > 1 and first > 0")
+        rows, apart = still.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum(F.col("all") * F.col("first") - F.col("same")), F.lit(0))).first()
         if not rows:
             break
         rooted = stored(rooted.join(still.select("token"), "token"), "open-shingles")
         last = turn > 0 and (apart <= CENTRES * rows or 100 * new < rows)
         if last:
-            other = rooted.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "root")))
-            pairs = rooted.join(other, "token").where("root < other_root")
+            other = rooted.where("early").select("token", *(F.col(c).alias(f"other_{c}") for c in columns))
+            pairs = rooted.join(other, "token").where("(other_n, other_node) < (n, node)")
         else:
-            centres = [F.min(F.struct(F.xxhash64("node", F.lit(CENTRES * turn + i)), "node", "n", "root")) for i in range(CENTRES)]
-            centre = rooted.groupBy("token").agg(F.array_distinct(F.array(*centres)).alias("centres")).select("token", F.explode("centres").alias("c"))
-            centre = centre.select("token", *(F.col(f"c.{c}").alias(f"other_{c}") for c in ("node", "n", "root")))
-            pairs = rooted.join(centre, "token").where("root != other_root")
-        pairs = pairs.where(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+            centres = [F.min(F.struct(F.xxhash64("node", F.lit(CENTRES * turn + i)), *columns)) for i in range(CENTRES)]
+            centre = rooted.where("early").groupBy("token").agg(F.array_distinct(F.array(*centres)).alias("centres")).select("token", F.explode("centres").alias("c"))
+            centre = centre.select("token", *(F.col(f"c.{c}").alias(f"other_{c}") for c in columns))
+            pairs = rooted.join(centre, "token")
+        pairs = pairs.where("root != other_root").where((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n")))
         pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
         found = stored(_links(pairs, near, percent), "links")
         new = found.count()
@@ -149,9 +154,10 @@ def overlap_groups(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Data
             token = batch["prefix"].flatten().to_numpy()
             owner = np.repeat(np.arange(batch.num_rows), batch["prefix"].value_lengths().to_numpy())
             kept = shared(token.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(owner[kept])) for c in ("node", "n")), pa.array(token[kept])], ["node", "n", "token"])
+            rest = batch["n"].to_numpy()[owner] - np.arange(len(owner)) + np.searchsorted(owner, owner)
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(owner[kept])) for c in ("node", "n")), pa.array(token[kept]), pa.array(rest[kept])], ["node", "n", "token", "rest"])
 
-    members = stored(prefix.mapInArrow(meeting, "node long, n long, token long").join(tokens, "token", "left_semi"), "shared-shingles")
+    members = stored(prefix.mapInArrow(meeting, "node long, n long, token long, rest long").join(tokens, "token", "left_semi"), "shared-shingles")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, limit=SLICE):
