@@ -67,6 +67,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2, compared: int = 64) -> Dat
         raise ValueError("two halves serve for one or two bits")
     high, low = F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(HALF)
     halves = F.explode(F.array(*(F.struct(F.lit(n).alias("half"), own.alias("own"), other.alias("other")) for n, own, other in ((0, high, low), (1, low, high)))))
+    # Fingerprints are few bytes that become 66 rows each, so they are spread by number, not by size.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     # Place 32 leaves no bit out.
     places = prints.select("fingerprint", halves.alias("h")).select("fingerprint", "h.*", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("place"))
     bit = F.expr("if(place = 32, 0L, shiftleft(1L, place))")
