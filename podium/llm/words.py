@@ -13,8 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``limit`` bytes of text or one row, so memory stays bounded."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``limit`` bytes of text or one row, so memory stays bounded.
+
+    Workers serve one task after another, so what a task no longer needs is given back at its end.
+    """
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
@@ -23,6 +26,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             end = max(start + 1, int(np.searchsorted(sizes, done + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
