@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.hashes import HashFilter
-from podium.llm.tables import keyed, stored, unpacked
+from podium.llm.tables import discard, keyed, stored, unpacked
 from podium.llm.words import Words, pieces, ranges, texts_of
 
 PLACE = ["doc", "line"]
@@ -100,7 +101,9 @@ def spans(length: np.ndarray, stretch: np.ndarray, min_words: int) -> tuple[np.n
 def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Lines that may be part of a repeated run: ``doc``, ``doc_id``, ``line`` (its number), ``at`` (its first word), ``words``,
     ``rank``, which orders lines by their hash, and what :func:`spans` tells."""
-    twice = HashFilter(stored(_repeated_hashes(docs), "repeated-hashes"))
+    hashes = stored(_repeated_hashes(docs), "repeated-hashes")
+    twice = HashFilter(hashes)
+    discard(hashes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -140,7 +143,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     longest = lines.agg(F.max("longest")).first()[0] or 0
     # A rank is a line and the number of smaller suffixes that begin with it.
     ranked = lines.select("doc", "doc_id", "line", "span", "longest", "depth", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")).alias("rank"))
-    reach, found = 1, None
+    reach, found, written = 1, [], [lines]
     while reach <= longest:
         # A span of up to twice the reach is covered by two ranks that may overlap.
         last = ranked.select("doc", F.col("line").alias("end"), F.col("rank").alias("last"))
@@ -149,14 +152,18 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
         own = own.withColumn("end", F.col("line") + F.col("span") - reach)
         own = own.join(last, ["doc", "end"])
         own = own.select("doc", "doc_id", "line", "span", F.col("rank.line").alias("opening"), F.xxhash64("span", "rank.before", "last").alias("rest"))
-        found = own if found is None else found.unionByName(own)
+        found.append(stored(own, "suffix-intervals"))
         if 2 * reach <= longest:
             # Only lines under longer spans need longer ranks.
             ranked = stored(_doubled(ranked.where(F.col("depth") >= 2 * reach), reach), "ranked-suffixes")
+            if len(written) > 1:
+                discard(written.pop())
+            written.append(ranked)
         reach *= 2
-    if found is None:
+    if not found:
         return lines.select("doc", "at", "words").limit(0)
-    found = stored(found, "suffix-intervals")
+    written += found
+    found = reduce(DataFrame.unionByName, found)
     interval = ["opening", "rest"]
     first = found.groupBy(*interval).agg(F.min(F.struct("doc_id", "doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = found.join(first, interval).where(F.struct("doc_id", "doc", "line") > F.col("first"))
@@ -164,7 +171,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("line", F.col("first.line") + F.col("span"))).otherwise(F.col("line"))
     gone = copies.select("doc", begin.alias("line"), (F.col("line") + F.col("span")).alias("stop")).where("line < stop").groupBy(*PLACE).agg(F.max("stop").alias("stop"))
     stop = F.max("stop").over(Window.partitionBy("doc").orderBy("line"))
-    return lines.select("doc", "line", "at", "words").join(gone, PLACE, "left").withColumn("stop", stop).where("line < stop").select("doc", "at", "words")
+    runs = lines.select("doc", "line", "at", "words").join(gone, PLACE, "left").withColumn("stop", stop).where("line < stop")
+    runs = stored(runs.select("doc", "at", "words"), "repeated-runs")
+    for table in written:
+        discard(table)
+    return runs
 
 
 def _without_runs(text: str, runs: list[dict[str, int]]) -> str:

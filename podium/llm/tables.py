@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.workspace import fresh_folder
 
+# Spark's setting that removes a query's shuffle files when the query ends, not when the driver next collects garbage.
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts its lineage.
 
     A lost executor then costs a re-read, not a recomputation, and later steps
     may read the rows several times. The known schema is used on reading, so an
-    empty table comes back with its columns.
+    empty table comes back with its columns. Nothing reads the shuffle files
+    after the write, so they go at its end.
     """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES)
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` returned, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def numbered(df: DataFrame, group: str, key: Column, order: list[Column], name: str, rows_per_bucket: int = 20_000) -> DataFrame:
