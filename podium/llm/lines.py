@@ -124,11 +124,14 @@ def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _doubled(ranked: DataFrame, reach: int) -> DataFrame:
-    """Rank suffixes by twice as many lines: by their rank, then by that of the suffix ``reach`` lines on."""
+    """Rank suffixes by twice as many lines: by their rank, then by that of the suffix ``reach`` lines on.
+
+    Those whose first lines don't recur go: no repeated run begins with them, and none that is longer holds them.
+    """
     later = ranked.select("doc", (F.col("line") - reach).alias("line"), F.col("rank").alias("next"))
-    pairs = ranked.join(later, PLACE, "left").withColumn("next", F.coalesce("next", F.struct(F.lit(0).cast("long").alias("line"), F.lit(-1).cast("long").alias("before"))))
+    pairs = ranked.join(later, PLACE)
     smaller = Window.partitionBy("rank").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
-    counts = pairs.groupBy("rank", "next").count().withColumn("more", F.coalesce(F.sum("count").over(smaller), F.lit(0)))
+    counts = pairs.groupBy("rank", "next").count().where("count > 1").withColumn("more", F.coalesce(F.sum("count").over(smaller), F.lit(0)))
     better = F.struct(F.col("rank.line").alias("line"), (F.col("rank.before") + F.col("more")).alias("before"))
     return pairs.join(counts.drop("count"), ["rank", "next"]).withColumn("rank", better).drop("next", "more")
 
@@ -141,7 +144,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """
     lines = stored(_repeated_lines(docs, min_words), "repeated-lines")
     longest = lines.agg(F.max("longest")).first()[0] or 0
-    # A rank is a line and the number of smaller suffixes that begin with it.
+    # A rank is a line and the number of smaller recurring suffixes that begin with it.
     ranked = lines.select("doc", "doc_id", "line", "span", "longest", "depth", F.struct(F.col("rank").alias("line"), F.lit(0).cast("long").alias("before")).alias("rank"))
     reach, found, written = 1, [], [lines]
     while reach <= longest:
