@@ -76,7 +76,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2, compared: int = 64) -> Dat
     key = ["half", "place", "rest"]
     # Fingerprints with equal halves meet at place 32; elsewhere the bit must differ.
     shared = keyed.groupBy(*key).agg(F.count("*").alias("n"), F.min("bit").alias("x"), F.max("bit").alias("y")).where("n > 1 and (place = 32 or x != y)")
-    met = stored(keyed.join(shared.select(*key, "n"), key), "shared-keys")
+    # Spark takes exploded rows to be as small as what they come from, so without the hint it may send all of them to every executor.
+    met = stored(keyed.join(shared.select(*key, "n").hint("merge"), key), "shared-keys")
 
     few = met.where(F.col("n") <= compared).groupBy(*key).agg(F.collect_list("fingerprint").alias("all"))
     near = few.select("all", F.explode("all").alias("a")).select("a", F.explode(F.expr(f"filter(all, b -> b > a and bit_count(a ^ b) <= {max_bits})")).alias("b"))
@@ -86,7 +87,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 2, compared: int = 64) -> Dat
     double = many.withColumn("mask", F.explode(F.when(F.col("place") == 32, masks(max_bits)).otherwise(masks(max_bits - 1))))
     double = double.select("fingerprint", *key, "mask", F.col("other").bitwiseAND(F.col("mask")).alias("masked"))
     stars = double.groupBy(*key, "mask", "masked").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    linked = double.join(stars, [*key, "mask", "masked"]).where("fingerprint != a").select("a", F.col("fingerprint").alias("b"))
+    linked = double.join(stars.hint("merge"), [*key, "mask", "masked"]).where("fingerprint != a").select("a", F.col("fingerprint").alias("b"))
     return near.unionByName(linked).distinct()
 
 

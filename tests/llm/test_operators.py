@@ -156,6 +156,14 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, benchmark.limit(0)).count() == 0
 
 
+def test_fingerprint_keys_are_not_broadcast(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(simhash, "stored", lambda df, purpose: written.setdefault(purpose, df))
+    links = simhash.close_pairs(spark.range(5).select(F.col("id").alias("fingerprint")), 2, compared=1)
+    for df in (written["shared-keys"], links):
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_near_duplicates_by_brute_force(spark, docs, empty):
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(50)}
