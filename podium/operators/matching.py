@@ -38,24 +38,31 @@ def similar_texts(left: DataFrame, right: DataFrame, least: float = 0.5, size: i
 
     Texts aren't compared all with all. If pieces are put in one order everywhere, rare ones first, two similar texts have one in common
     among the first few of each, and only texts that meet there are compared. A piece's place also bounds how many more
-    the two can share, which leaves out most of those that meet at a common one.
+    the two can share, and so do 64 marks that say which pieces a text has. That leaves out most of those that meet at a common one
+    before their pieces are compared.
     """
     texts = left.toDF("text").select("text", F.lit(0).alias("side")).unionByName(right.toDF("text").select("text", F.lit(1).alias("side")))
     pieces = texts.distinct().select("text", "side", text_pieces("text", size).alias("pieces")).where(F.size("pieces") > 0)
     single = pieces.select("text", "side", F.size("pieces").alias("n"), F.explode("pieces").alias("piece"))
     frequency = single.groupBy("piece").agg(F.count("*").alias("texts"), F.count_if(F.col("side") == 0).alias("lefts"))
-    ordered = single.join(frequency, "piece").groupBy("text", "side", "n")
+    # These rows are few bytes that meet in many pairs, so they are spread by number, not by size.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = single.join(frequency, "piece").repartition(parts, "text").groupBy("text", "side", "n")
     # Pieces that only one side has keep their place in the order, but nothing can meet at them.
     place = F.struct("texts", "piece", F.col("lefts").between(1, F.col("texts") - 1).alias("meets"))
-    ordered = ordered.agg(F.array_sort(F.collect_list(place)).alias("ordered"))
+    marks = F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(piece), 64) as int))"))
+    ordered = ordered.agg(F.array_sort(F.collect_list(place)).alias("ordered"), marks.alias("marks"))
     prefix = F.slice("ordered", 1, (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
-    ordered = ordered.select("text", "side", "n", F.col("ordered.piece").alias("pieces"), F.posexplode(prefix).alias("at", "first")).where("first.meets")
-    ordered = ordered.withColumn("piece", F.col("first.piece")).drop("first")
+    ordered = ordered.select("text", "side", "n", "marks", F.posexplode(prefix).alias("at", "first")).where("first.meets")
+    ordered = ordered.withColumn("piece", F.col("first.piece")).drop("first").repartition(parts, "piece")
 
-    names = {"text": "other", "n": "m", "at": "to", "pieces": "others"}
-    a, b = ordered.where("side = 0").drop("side"), ordered.where("side = 1").drop("side").withColumnsRenamed(names)
-    possible = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("to"))
+    a, b = ordered.where("side = 0").drop("side"), ordered.where("side = 1").drop("side").withColumnsRenamed({"text": "other", "n": "m", "at": "to", "marks": "others"})
+    # Each mark that only one text has stands for a piece, at least, that the other lacks.
+    lacking = lambda one, two: F.bit_count(F.col(one).bitwiseAND(F.bitwise_not(two)))
+    possible = F.least(F.col("n") - F.greatest("at", lacking("marks", "others")), F.col("m") - F.greatest("to", lacking("others", "marks")))
     met = a.join(b, "piece").where(possible >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-9)
-    both = F.size(F.array_intersect("pieces", "others"))
-    met = met.withColumn("similarity", both / (F.col("n") + F.col("m") - both)).where(F.col("similarity") >= least)
-    return met.select("text", "other", "similarity").distinct()
+    # Sizes come out of the aggregation, so that Spark can't move the comparison of pieces into the join.
+    met = met.groupBy("text", "other").agg(F.max("n").alias("n"), F.max("m").alias("m"))
+    both = F.size(F.array_intersect(text_pieces("text", size), text_pieces("other", size)))
+    met = met.withColumn("both", both).withColumn("similarity", F.col("both") / (F.col("n") + F.col("m") - F.col("both")))
+    return met.where(F.col("similarity") >= least).select("text", "other", "similarity")

@@ -77,6 +77,13 @@ def rules_by_counting(rows: set[tuple], names: list[str]) -> dict[tuple, tuple]:
     return found
 
 
+def test_pieces_are_not_compared_within_the_join(spark):
+    texts = spark.createDataFrame([("torjor daine",), ("lijor daine",)], "text string")
+    plan = similar_texts(texts, texts)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [x for x in plan if "Join" in x]
+    assert joins and not any("array_intersect" in x for x in joins)
+
+
 def test_column_rules_are_those_found_by_counting(spark, scratch):
     rng = random.Random(6)
     rows = []
