@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 from podium.streaming import upsert
+from podium.streaming.backlog import files_per_batch
 from podium.streaming.documents import deduplicated_documents, read_merged, run_docs_dedup_merge
 from podium.streaming.intake import AWARD_COLUMNS, run_award_intake
 from podium.streaming.tally import AWARD_FEED_SCHEMA, medal_tally, read_tally, run_live_medal_tally
@@ -149,3 +150,8 @@ def test_intake_passes_or_quarantines_each_award_once(spark, scratch):
         found = run_award_intake(spark, feed + "/*", roster, table, state).collect()
         assert len(found) == len({r.award_id for r in found})
     assert {r.award_id: r.failed for r in found} == want and all(r.accepted == (not r.failed) for r in found)
+
+
+def test_long_backlogs_come_in_larger_batches(spark, scratch):
+    spark.range(90).repartition(9).write.parquet(scratch + "/feed")
+    assert [files_per_batch(spark, scratch + "/feed", n) for n in (1, 4, 20)] == [9, 3, 1]
