@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from podium.operators import dependencies
 from podium.operators.dependencies import column_rules, hashed_rows, rule_breakers
 from podium.operators.matching import join_as_of, similar_texts
 from podium.operators.quantiles import exact_quantiles
@@ -105,6 +106,18 @@ def test_column_rules_are_those_found_by_counting(spark, scratch):
     assert all(r.found == "odd" and r.expected != "odd" for r in breakers if (r.determinant, r.dependent) == ("a", "c"))
 
 
+def test_only_likely_column_rules_are_counted_exactly(spark, scratch, monkeypatch):
+    # Made-up rows: a gives b, and no other columns have to do with each other.
+    rng = random.Random(8)
+    rows = [(a := rng.randrange(40), a % 7, rng.randrange(30), rng.randrange(50), i) for i in range(3_000)]
+    hashed_rows(spark.createDataFrame(rows, "a int, b int, c int, d int, e int")).write.parquet(os.path.join(scratch, "unlikely"))
+    counted, measured = set(), dependencies._measured
+    monkeypatch.setattr(dependencies, "_measured", lambda rows, candidates, *more, **named: counted.update((d, x) for d, deps in candidates.items() for x in deps) or measured(rows, candidates, *more, **named))
+    rules = column_rules(spark.read.parquet(os.path.join(scratch, "unlikely")), list("abcde"))
+    assert [(r.determinant, r.dependent, r.tested, r.broken) for r in rules] == [(("a",), "b", 3_000, 0)]
+    assert counted == {((0,), 1)}
+
+
 def medal(i: int, day: int, athlete: str) -> tuple:
     return (i, f"2021-08-{day:02d} 00:00:00.0", athlete)
 
