@@ -6,6 +6,7 @@ from collections import defaultdict
 import pyarrow as pa
 
 from podium.llm import lines
+from podium.llm.tables import stored
 
 
 def plain_search(texts, min_words):
@@ -42,3 +43,23 @@ def test_repeated_runs_equal_those_of_a_plain_search(spark):
     found = {tuple(r) for r in lines.repeated_runs(docs, min_words=12).collect()}
     assert found == plain_search(texts, 12)
     assert len(found) > 50
+
+
+def test_runs_of_few_lines_are_found_without_doubling(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(lines, "stored", lambda df, purpose: written.append(purpose) or stored(df, purpose))
+    # Made-up passages of four lines of ten words, each in two texts.
+    texts = ["\n".join(f"{k % 3} {i} " + "x " * 8 for i in range(4)) for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string").selectExpr("doc", "doc as doc_id", "text")
+    found = {tuple(r) for r in lines.repeated_runs(docs, min_words=30).collect()}
+    assert found == plain_search(texts, 30)
+    assert {doc for doc, _, _ in found} == {3, 4, 5}
+    assert written.count("cut-texts") == 1 and "ranked-suffixes" not in written
+
+
+def test_removed_words_take_the_white_space_after_them_along():
+    texts = pa.array(["", " a\tb  é c\n", "one two", "x\n\n漢 y "])
+    kind = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32())]))
+    runs = [[], [(1, 1), (3, 1)], [(0, 2)], [(0, 1)]]
+    runs = pa.array([[{"first_word": first, "n_words": n} for first, n in x] for x in runs], kind)
+    assert lines._without_runs(texts, runs).to_pylist() == ["", "a\té ", "", "漢 y "]
