@@ -249,7 +249,9 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     runs = repeated_runs(rows.select(F.col("row").alias("doc"), F.col("own.doc_id").alias("doc_id"), "text"), min_words)
     spans = F.sort_array(F.collect_list(F.struct(F.col("at").alias("first_word"), F.col("words").alias("n_words"))))
     none = F.array().cast("array<struct<first_word:int,n_words:int>>")
-    joined = rows.join(runs.groupBy(F.col("doc").alias("row")).agg(spans.alias("removed")), "row", "left")
+    # Spark takes the lists to be as small as the compressed table of runs, so without the hint it may send all of them to every executor.
+    removed = runs.groupBy(F.col("doc").alias("row")).agg(spans.alias("removed")).hint("merge")
+    joined = rows.join(removed, "row", "left")
     joined = joined.select("own", F.col("text").cast("string"), F.coalesce("removed", none).alias("removed"))
     # In Python, as a caller's filter on the text can then not be pushed below its making, which would repeat it for each word.
     return unpacked(joined.mapInArrow(_shortened, joined.schema), docs.columns, removed=F.col("removed"))

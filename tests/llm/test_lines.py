@@ -63,3 +63,10 @@ def test_removed_words_take_the_white_space_after_them_along():
     runs = [[], [(1, 1), (3, 1)], [(0, 2)], [(0, 1)]]
     runs = pa.array([[{"first_word": first, "n_words": n} for first, n in x] for x in runs], kind)
     assert lines._without_runs(texts, runs).to_pylist() == ["", "a\té ", "", "漢 y "]
+
+
+def test_runs_to_delete_are_not_broadcast(spark, monkeypatch):
+    runs = spark.range(1).selectExpr("id as doc", "0 as at", "40 as words")
+    monkeypatch.setattr(lines, "repeated_runs", lambda docs, min_words: runs)
+    left = lines.drop_repeated_runs(spark.range(3).selectExpr("id as doc_id", "'a b' as text"))
+    assert "BroadcastHashJoin" not in left._jdf.queryExecution().sparkPlan().toString()
