@@ -32,6 +32,9 @@ def with_athlete(awards: DataFrame, athletes: DataFrame) -> DataFrame:
     named = awards.withColumns({"_name": comparable_name("athlete_name"), "_linked": linked})
     ids = athletes.select(F.col("athlete_id").alias("_id")).distinct()
     names = athletes.groupBy("country", comparable_name("name").alias("_name")).agg(F.min("athlete_id").alias("_first"), F.max("athlete_id").alias("_last"))
+    if awards.isStreaming:
+        # Streams are planned by the size of the compressed files, so without the hint the whole roster may go to every executor, in each batch anew.
+        ids, names = ids.hint("merge"), names.hint("merge")
     found = named.join(ids, F.col("_linked") == F.col("_id"), "left").join(names, ["country", "_name"], "left")
     matched_by = (
         F.when(F.col("_id").isNotNull(), "link")

@@ -9,7 +9,7 @@ from collections import Counter
 from podium.streaming import upsert
 from podium.streaming.backlog import files_per_batch
 from podium.streaming.documents import deduplicated_documents, read_merged, run_docs_dedup_merge
-from podium.streaming.intake import AWARD_COLUMNS, run_award_intake
+from podium.streaming.intake import AWARD_COLUMNS, run_award_intake, start_award_intake
 from podium.streaming.tally import AWARD_FEED_SCHEMA, medal_tally, read_tally, run_live_medal_tally
 
 DAY = dt.timedelta(days=1)
@@ -152,6 +152,17 @@ def test_intake_passes_or_quarantines_each_award_once(spark, scratch):
     assert {r.award_id: r.failed for r in found} == want and all(r.accepted == (not r.failed) for r in found)
 
 
+def test_intake_does_not_broadcast_the_roster(spark, scratch):
+    feed, table, state = (os.path.join(scratch, x) for x in ("feed", "awards", "state"))
+    spark.createDataFrame([(1, "Gold Medal", 1, "2021-07-24", "DOE Jo", None, "L", T0)], AWARD_COLUMNS).write.parquet(feed)
+    roster = spark.range(1).selectExpr("id as athlete_id", "'DOE Jo' as name", "'L' as country")
+    query = start_award_intake(spark, feed, roster, table, state)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert [tuple(r) for r in spark.read.parquet(table).select("award_id", "athlete_id").collect()] == [(1, 0)]
+
+
 def test_long_backlogs_come_in_larger_batches(spark, scratch):
     spark.range(90).repartition(9).write.parquet(scratch + "/feed")
     assert [files_per_batch(spark, scratch + "/feed", n) for n in (1, 4, 20)] == [9, 3, 1]
