Likely athletes: awards without an athlete are found once

Symptom: award_likely_athletes shuffled 830 MB for 58 MB of input, and read 5.9 million rows of two tables that have 1.5 million.
Evidence: The plan had the lookup of each award's athlete three times, as the filters on names differ in each place where these awards are used and so keep Spark from reusing a shuffle. Each lookup sent every award three times, and the first of the two joins carried each name in two spellings.
Fix: The awards without an athlete are written once and read where they are needed. The comparable name is made after the join by link, not before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2692 -> 2084 s, shuffle 10.20 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.42 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 378 MB; at 6 GB of input CPU 20482 -> 16420 s, shuffle 64.71 -> 41.83 GB, spill 7.57 -> 7.89 GB, read 5.95 -> 2.51 GB, longest task 82 -> 86 s, peak JVM execution memory of a task 1796 -> 1528 MB; with hot keys, at 1 GB of input CPU 3012 -> 2214 s, shuffle 11.37 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.42 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 445 -> 546 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium.operators.matching import similar_texts
 from podium.plans.paralympic import MEDAL_PLACINGS_SQL, medal_placings
 from podium.tables import GamesTables
+from podium.workspace import fresh_folder
 
 
 def comparable_name(name: str) -> Column:
@@ -29,13 +30,13 @@ def with_athlete(awards: DataFrame, athletes: DataFrame) -> DataFrame:
     key, so no award is doubled, and namesakes are told by the smallest and largest id.
     """
     linked = F.regexp_extract("athlete_link", "/detail/([0-9]+)", 1).try_cast("bigint")
-    named = awards.withColumns({"_name": comparable_name("athlete_name"), "_linked": linked})
     ids = athletes.select(F.col("athlete_id").alias("_id")).distinct()
     names = athletes.groupBy("country", comparable_name("name").alias("_name")).agg(F.min("athlete_id").alias("_first"), F.max("athlete_id").alias("_last"))
     if awards.isStreaming:
         # Streams are planned by the size of the compressed files, so without the hint the whole roster may go to every executor, in each batch anew.
         ids, names = ids.hint("merge"), names.hint("merge")
-    found = named.join(ids, F.col("_linked") == F.col("_id"), "left").join(names, ["country", "_name"], "left")
+    found = awards.withColumn("_linked", linked).join(ids, F.col("_linked") == F.col("_id"), "left")
+    found = found.withColumn("_name", comparable_name("athlete_name")).join(names, ["country", "_name"], "left")
     matched_by = (
         F.when(F.col("_id").isNotNull(), "link")
         .when(F.col("_first") == F.col("_last"), "name")
@@ -57,9 +58,14 @@ def award_likely_athletes(medals: DataFrame, athletes: DataFrame, least: float =
 
     One row for each award without an athlete and each athlete, of any country, whose name shares at least ``least`` of its runs
     of three characters with the winner's. ``same_country`` tells the likelier ones.
+
+    Names and rows of the awards without an athlete are needed in several places, so these awards are found once and written.
     """
     awards = medals.select("award_id", "country", "athlete_name", "athlete_link").distinct()
     awards = with_athlete(awards, athletes).where("matched_by = 'none'").select("award_id", "country", comparable_name("athlete_name").alias("text"))
+    path = fresh_folder(awards.sparkSession, "awards-without-athlete")
+    awards.write.parquet(path)
+    awards = awards.sparkSession.read.schema(awards.schema).parquet(path)
     roster = athletes.select("athlete_id", F.col("country").alias("_country"), comparable_name("name").alias("other")).distinct()
     alike = similar_texts(awards.select("text"), roster.select("other"), least)
     found = awards.join(alike, "text").join(roster, "other")

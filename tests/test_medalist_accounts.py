@@ -40,6 +40,20 @@ def test_awards_find_their_athlete_by_link_then_by_name(spark, roster):
     }
 
 
+def test_winners_without_an_athlete_get_likely_ones(spark):
+    # Made-up names; a repeated award whose country was corrected counts as two, and a repeated athlete as one.
+    people = [athlete(1, "Torjor DAINE", "A"), athlete(2, "Lijor Daine", "B"), athlete(3, "Lijor Daine", None), athlete(4, None, "A"), athlete(5, "Al", "A")]
+    lost = medal(10, " lijor  daine", "A")
+    awards = [lost, lost, medal(10, " lijor  daine", "B1"), medal(11, "Torjor Daine", "A"), medal(12, "Al", "B"), medal(13, None, "A"), medal(14, "Lijor Dain", None)]
+    found = winners.award_likely_athletes(table(spark, "medals", awards), table(spark, "athletes", [*people, people[1]]))
+    assert sorted((r.award_id, r.athlete_id, round(r.similarity, 3), r.same_country) for r in found.collect()) == sorted(
+        [(10, 1, 0.583, True), (10, 1, 0.583, False), *[(10, 2, 1.0, False), (10, 3, 1.0, False)] * 2]
+        + [(14, 1, 0.5, False), (14, 2, 0.889, False), (14, 3, 0.889, True)]
+    )
+    # Which awards lack an athlete is settled by then, so links aren't looked up again for each use of these awards.
+    assert "athlete_link" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_podium_names_each_country_once(spark):
     medals = [medal(1, "a", "B"), medal(2, "b", "B"), medal(3, "c", "A"), medal(4, "d", "A", "Bronze Medal"), medal(5, "a", "C", discipline="Judo")]
     found = {(r.discipline, r.event): (r.gold, r.silver, r.bronze) for r in olympic.event_podiums(table(spark, "medals", medals)).collect()}
