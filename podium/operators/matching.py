Similar names: pieces are counted and put in order where their texts are

Symptom: After its first fix, award_likely_athletes still shuffled 545 MB for 58 MB of input.
Evidence: 206 MB of it were the 5 million pieces of the roster's names, sent to their frequencies and then back to their texts, before the rare ones were sent on to meet.
Fix: Pieces are counted by a hash with 65,536 values. These counts take a few MB at any data size, so every executor gets them and a text's pieces stay together until they meet. Any order of pieces finds the same pairs. Awards without an athlete are no longer broadcast, as they grow with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2692 -> 2084 s, shuffle 10.20 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.42 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 378 MB; at 6 GB of input CPU 20482 -> 16420 s, shuffle 64.71 -> 41.83 GB, spill 7.57 -> 7.89 GB, read 5.95 -> 2.51 GB, longest task 82 -> 86 s, peak JVM execution memory of a task 1796 -> 1528 MB; with hot keys, at 1 GB of input CPU 3012 -> 2214 s, shuffle 11.37 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.42 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 445 -> 546 MB.

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Pieces are counted by a hash with so many values. So every executor can have all counts: they take a few MB at most, for any number of texts in any script.
+SLOTS = 1 << 16
+
 
 def join_as_of(left: DataFrame, right: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """``left`` with ``columns`` of the row of ``right`` that has its ``key`` and the latest ``time`` up to its own.
@@ -41,22 +45,32 @@ def similar_texts(left: DataFrame, right: DataFrame, least: float = 0.5, size: i
     the two can share, and so do 64 marks that say which pieces a text has. That leaves out most of those that meet at a common one
     before their pieces are compared.
     """
-    texts = left.toDF("text").select("text", F.lit(0).alias("side")).unionByName(right.toDF("text").select("text", F.lit(1).alias("side")))
-    pieces = texts.distinct().select("text", "side", text_pieces("text", size).alias("pieces")).where(F.size("pieces") > 0)
-    single = pieces.select("text", "side", F.size("pieces").alias("n"), F.explode("pieces").alias("piece"))
-    frequency = single.groupBy("piece").agg(F.count("*").alias("texts"), F.count_if(F.col("side") == 0).alias("lefts"))
     # These rows are few bytes that meet in many pairs, so they are spread by number, not by size.
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = single.join(frequency, "piece").repartition(parts, "text").groupBy("text", "side", "n")
-    # Pieces that only one side has keep their place in the order, but nothing can meet at them.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def single(texts: DataFrame) -> DataFrame:
+        """A row for each piece of each distinct text; a text's pieces stay in one partition, so they are put in order where they are."""
+        # With as many partitions as distinct() has, Spark would leave this step out and size them by the texts' bytes.
+        distinct = texts.toDF("text").where("text is not null").distinct().repartition(2 * parts, "text")
+        pieces = distinct.select("text", text_pieces("text", size).alias("pieces"))
+        pieces = pieces.select("text", F.size("pieces").alias("n"), F.explode("pieces").alias("piece"))
+        return pieces.withColumn("slot", F.pmod(F.xxhash64("piece"), F.lit(SLOTS)).cast("int"))
+
+    sides = [single(left), single(right)]
+    counted = reduce(DataFrame.unionByName, (one.select("slot", F.lit(side).alias("side")) for side, one in enumerate(sides)))
+    frequency = counted.groupBy("slot").agg(F.count("*").alias("texts"), F.count_if(F.col("side") == 0).alias("lefts"))
+    # Slots that only one side has keep their place in the order, but nothing can meet at them.
     place = F.struct("texts", "piece", F.col("lefts").between(1, F.col("texts") - 1).alias("meets"))
     marks = F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(piece), 64) as int))"))
-    ordered = ordered.agg(F.array_sort(F.collect_list(place)).alias("ordered"), marks.alias("marks"))
-    prefix = F.slice("ordered", 1, (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
-    ordered = ordered.select("text", "side", "n", "marks", F.posexplode(prefix).alias("at", "first")).where("first.meets")
-    ordered = ordered.withColumn("piece", F.col("first.piece")).drop("first").repartition(parts, "piece")
 
-    a, b = ordered.where("side = 0").drop("side"), ordered.where("side = 1").drop("side").withColumnsRenamed({"text": "other", "n": "m", "at": "to", "marks": "others"})
+    def first_pieces(one: DataFrame) -> DataFrame:
+        ordered = one.join(F.broadcast(frequency), "slot").groupBy("text", "n")
+        ordered = ordered.agg(F.array_sort(F.collect_list(place)).alias("ordered"), marks.alias("marks"))
+        prefix = F.slice("ordered", 1, (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
+        first = ordered.select("text", "n", "marks", F.posexplode(prefix).alias("at", "first")).where("first.meets")
+        return first.withColumn("piece", F.col("first.piece")).drop("first").repartition(parts, "piece")
+
+    a, b = first_pieces(sides[0]), first_pieces(sides[1]).withColumnsRenamed({"text": "other", "n": "m", "at": "to", "marks": "others"})
     # Each mark that only one text has stands for a piece, at least, that the other lacks.
     lacking = lambda one, two: F.bit_count(F.col(one).bitwiseAND(F.bitwise_not(two)))
     possible = F.least(F.col("n") - F.greatest("at", lacking("marks", "others")), F.col("m") - F.greatest("to", lacking("others", "marks")))

@@ -68,7 +68,8 @@ def award_likely_athletes(medals: DataFrame, athletes: DataFrame, least: float =
     awards = awards.sparkSession.read.schema(awards.schema).parquet(path)
     roster = athletes.select("athlete_id", F.col("country").alias("_country"), comparable_name("name").alias("other")).distinct()
     alike = similar_texts(awards.select("text"), roster.select("other"), least)
-    found = awards.join(alike, "text").join(roster, "other")
+    # Written tables are planned by the size of the compressed files, so without the hint large ones may go to every executor.
+    found = awards.hint("merge").join(alike, "text").join(roster, "other")
     return found.select("award_id", "athlete_id", "similarity", F.col("country").eqNullSafe(F.col("_country")).alias("same_country"))
 
 

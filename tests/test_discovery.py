@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from podium.operators import dependencies
+from podium.operators import dependencies, matching
 from podium.operators.dependencies import column_rules, hashed_rows, rule_breakers
 from podium.operators.matching import join_as_of, similar_texts
 from podium.operators.quantiles import exact_quantiles
@@ -29,6 +29,18 @@ def test_similar_texts_are_those_of_all_pairs(spark, least):
     assert all(r.similarity == len(pieces(r.text) & pieces(r.other)) / len(pieces(r.text) | pieces(r.other)) for r in found)
 
 
+def test_pieces_travel_only_to_meet(spark):
+    texts = spark.createDataFrame([("torjor daine",), ("lijor daine",)], "text string")
+    plan = similar_texts(texts, texts)._jdf.queryExecution().executedPlan().toString()
+    # Once from each side; they are counted and put in order where their texts are.
+    assert plan.count("Exchange hashpartitioning(piece") == 2
+
+
+def test_pieces_that_are_counted_together_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(matching, "SLOTS", 3)
+    test_similar_texts_are_those_of_all_pairs(spark, 0.5)
+
+
 def test_latest_row_up_to_a_time(spark):
     left = [("a", 5, 1), ("a", 5, 1), ("a", 2, 2), ("b", 9, 3), (None, 5, 4), ("a", None, 5), ("c", 1, 6)]
     right = [("a", 3, "old"), ("a", 5, "now"), ("a", 5, "later text"), ("a", 6, "future"), ("b", 1, None), (None, 1, "x"), ("c", None, "x")]
