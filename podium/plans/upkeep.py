@@ -32,6 +32,11 @@ def changes(added: DataFrame | None = None, withdrawn: DataFrame | None = None)
     return reduce(DataFrame.unionByName, sides)
 
 
+def _of(winners: DataFrame, rows: DataFrame, name: str, country: str) -> DataFrame:
+    """The rows of some winners."""
+    return rows.join(winners.toDF(name, country), [name, country], "left_semi")
+
+
 class MedalistTable:
     """The medalist table in ``folder`` and the facts it was made from.
 
@@ -67,10 +72,22 @@ class MedalistTable:
         start = max((i for i, (_, _, whole) in enumerate(done) if whole), default=0)
         return [attempt for _, attempt, _ in done[start:]]
 
-    def _facts(self, name: str, columns: dict[str, str], attempts: list[str], slots: list[int] | None = None) -> DataFrame:
+    def _slots(self, attempt: str) -> list[int]:
+        """The slots in which a run changes awards or athletes, by the folders it has written."""
+        found = set()
+        for name in ("awards", "athletes"):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/attempt={attempt}")
+            store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            found |= {x.getPath().getName() for x in store.listStatus(path)} if store.exists(path) else set()
+        return sorted(int(x.removeprefix("slot=")) for x in found if x.startswith("slot="))
+
+    def _changes(self, name: str, columns: dict[str, str], attempts: list[str], slots: list[int] | None = None) -> DataFrame:
+        return self._read(name, columns | {"run": "int", "present": "boolean"}, attempts, slots)
+
+    @staticmethod
+    def _facts(changes: DataFrame, columns: dict[str, str]) -> DataFrame:
         """The rows whose latest change added them. Copies are one row."""
-        rows = self._read(name, columns | {"run": "int", "present": "boolean"}, attempts, slots)
-        latest = rows.groupBy(*columns).agg(F.max(F.struct("run", "present")).alias("last"))
+        latest = changes.groupBy(*columns).agg(F.max(F.struct("run", "present")).alias("last"))
         return latest.where("last.present").select(*columns)
 
     def apply(self, run: int, awards: DataFrame, athletes: DataFrame, dimension: DataFrame) -> None:
@@ -84,15 +101,20 @@ class MedalistTable:
         before, attempt = self._current(), f"{run:08d}-{uuid.uuid4().hex}"
         for name, df, columns in (("awards", awards, AWARD), ("athletes", athletes, ENTRY)):
             self._write(df.select(*columns, F.lit(run).alias("run"), "present").distinct(), name, attempt, tuple(columns)[:2])
-        changed = self._read("awards", AWARD, [attempt]).select(F.col("athlete_name").alias("athlete"), "country")
-        changed = changed.union(self._read("athletes", ENTRY, [attempt]).select("name", "country")).distinct()
-        slots = [r[0] for r in changed.select(F.pmod(F.xxhash64("athlete", "country"), F.lit(SLOTS)).cast("int")).distinct().collect()]
-
-        own = lambda df, name: df.join(changed.withColumnRenamed("athlete", name), [name, "country"], "left_semi")
-        facts = (own(self._facts(table, columns, [*before, attempt], slots), tuple(columns)[0]) for table, columns in (("awards", AWARD), ("athletes", ENTRY)))
+        slots = self._slots(attempt) if before else None
+        known = self._changes("awards", AWARD, [*before, attempt], slots)
+        if before:  # else all winners are new
+            changed = self._read("awards", AWARD, [attempt], slots).select(F.col("athlete_name").alias("athlete"), "country")
+            changed = changed.union(self._read("athletes", ENTRY, [attempt], slots).select("name", "country")).distinct()
+            known = _of(changed, known, "athlete_name", "country")
+        else:
+            known = known.repartition("athlete_name", "country")
+        # Awards meet only athletes of their own winners, so these needn't be picked out. Sent by winner at once, both tables travel only once.
+        roster = self._changes("athletes", ENTRY, [*before, attempt], slots).repartition("name", "country")
+        facts = self._facts(known, AWARD), self._facts(roster, ENTRY)
         rows = olympic_medalists(*facts, dimension).select(*MEDALIST_COLUMNS, F.lit(1).cast("long").alias("n"))
         if before:
-            old = own(self._read("medalists", MEDALIST | {"n": "bigint"}, before, slots), "athlete")
+            old = _of(changed, self._read("medalists", MEDALIST | {"n": "bigint"}, before, slots), "athlete", "country")
             rows = rows.unionByName(old.withColumn("n", -F.col("n")))
         self._write(self._sums(rows), "medalists", attempt, ("athlete", "country"))
         self._finish(run, attempt, False)
@@ -104,7 +126,7 @@ class MedalistTable:
         run, current = self._complete()[-1][0], self._current()
         attempt = f"{run:08d}-whole-{uuid.uuid4().hex}"
         for name, columns in (("awards", AWARD), ("athletes", ENTRY)):
-            self._write(self._facts(name, columns, current).withColumns({"run": F.lit(run), "present": F.lit(True)}), name, attempt, tuple(columns)[:2])
+            self._write(self._facts(self._changes(name, columns, current), columns).withColumns({"run": F.lit(run), "present": F.lit(True)}), name, attempt, tuple(columns)[:2])
         self._write(self._sums(self._read("medalists", MEDALIST | {"n": "bigint"}, current)), "medalists", attempt, ("athlete", "country"))
         self._finish(run, attempt, True)
 

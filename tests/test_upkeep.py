@@ -56,3 +56,23 @@ def test_kept_table_equals_one_built_anew(spark, scratch, history, monkeypatch):
     for number, change in ((10, changes(withdrawn=some)), (11, changes(added=some))):
         table.apply(number, change, changes(frame([], ROSTER)), dimension)
         assert (rows() == want) == (number == 11)
+
+
+def test_only_facts_of_changed_winners_are_put_together(spark, scratch, monkeypatch):
+    # Made-up rows, some without a name or country, and a run without any change.
+    awards = [(1, "a", "L", "d", "Gold Medal", 1), (2, None, "L", "d", "Gold Medal", 1), (3, "b", None, "d", "Gold Medal", 1), (4, "b", "L", "d", "Gold Medal", 1)]
+    roster = [(1, "a", "L", "F", "1990-01-01"), (2, None, "L", "F", "1990-01-01"), (3, "b", None, "F", "1990-01-01"), (4, "b", "L", "F", "1990-01-01")]
+    awards, roster = spark.createDataFrame(awards + awards[:3], AWARDS), spark.createDataFrame(roster + roster[:3], ROSTER)
+    dimension = spark.createDataFrame([("L", 10), (None, 20)], "country string, population long")
+    read, facts = [], []
+    reading, joining = MedalistTable._read, upkeep.olympic_medalists
+    monkeypatch.setattr(MedalistTable, "_read", lambda self, name, *more: read.append(name) or reading(self, name, *more))
+    monkeypatch.setattr(upkeep, "olympic_medalists", lambda *tables: facts.append(tables[:2]) or joining(*tables))
+    table = MedalistTable(spark, scratch)
+    table.apply(0, changes(awards), changes(roster), dimension)
+    assert sorted(read) == ["athletes", "awards"]
+    table.apply(1, changes(awards.limit(0)), changes(roster.limit(0)), dimension)
+    table.apply(2, changes(withdrawn=awards.where("award_id < 4")), changes(roster.limit(0)), dimension)
+    assert [(r.athlete, r.age, r.country, r.population) for r in table.read().collect()] == [("b", 31, "L", 10)]
+    plan = facts[-1][0]._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("Join LeftSemi")
