@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from podium.operators import dependencies, matching
+from podium.operators import dependencies, matching, quantiles
 from podium.operators.dependencies import column_rules, hashed_rows, rule_breakers
 from podium.operators.matching import join_as_of, similar_texts
 from podium.operators.quantiles import exact_quantiles
@@ -71,6 +71,16 @@ def test_quantiles_are_those_of_sorted_values(spark, bits):
     assert exact_quantiles(df.limit(0)) == {}
 
 
+def test_quantiles_of_whole_seconds_need_few_passes(spark, monkeypatch):
+    rng = random.Random(10)
+    seconds = [1_627_000_000 + rng.randrange(2_000_000) for _ in range(300)] * 2
+    passes, counting = [], quantiles._counts
+    monkeypatch.setattr(quantiles, "_counts", lambda *more: passes.append(1) or counting(*more))
+    found = exact_quantiles(spark.createDataFrame([("at", 1_000_000 * s) for s in seconds], "name string, value long"))
+    assert found == {"at": [1_000_000 * sorted(seconds)[i] for i in (0, 149, 299, 449, 599)]}
+    assert len(passes) <= 3
+
+
 def rules_by_counting(rows: set[tuple], names: list[str]) -> dict[tuple, tuple]:
     """Every rule that holds, with tested and broken rows."""
     found = {}
